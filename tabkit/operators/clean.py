@@ -25,7 +25,7 @@ from tabkit.sources.schemas import CLEAN_COLUMNS, TERRAIN
 _TIE_COLUMNS = ["tile"] + TERRAIN + ["wilderness_area", "soil_type", "cover_type"]
 
 
-def _newest_first():
+def newest_first():
     return [F.col("observed_at").desc_nulls_last(), F.col("batch_id").desc()] + [
         F.col(c).asc_nulls_first() for c in _TIE_COLUMNS
     ]
@@ -69,7 +69,7 @@ def current_cells(raw: DataFrame) -> DataFrame:
     dummy groups of a valid row are fully described by their levels).
     """
     projected = to_clean_columns(valid_rows(raw))
-    return latest_per_key(projected, "cell_id", _newest_first()).select(*CLEAN_COLUMNS)
+    return latest_per_key(projected, "cell_id", newest_first()).select(*CLEAN_COLUMNS)
 
 
 def labelled(cells: DataFrame) -> DataFrame:
