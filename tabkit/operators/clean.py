@@ -21,14 +21,20 @@ from tabkit.sources.schemas import CLEAN_COLUMNS, TERRAIN
 
 # Ordering of one cell's rows, newest first: latest observed_at (null is the
 # oldest), then the largest batch; the remaining clean columns only make the
-# pick deterministic among otherwise tied rows.
-_TIE_COLUMNS = ["tile"] + TERRAIN + ["wilderness_area", "soil_type", "cover_type"]
+# pick deterministic among otherwise tied rows. The same order is the
+# ordering of ``struct(*RECENCY_FIELDS)``, whose maximum is the newest row;
+# streaming upserts keep that maximum as per-cell state.
+RECENCY_FIELDS = ["observed_at", "batch_id", "tile"] + TERRAIN + ["wilderness_area", "soil_type",
+                                                                   "cover_type"]
 
 
 def newest_first():
-    return [F.col("observed_at").desc_nulls_last(), F.col("batch_id").desc()] + [
-        F.col(c).asc_nulls_first() for c in _TIE_COLUMNS
-    ]
+    return [F.col(c).desc_nulls_last() for c in RECENCY_FIELDS]
+
+
+def recency_struct():
+    """Struct whose maximum over a cell's clean rows is the cell's current row."""
+    return F.struct(*RECENCY_FIELDS)
 
 
 def valid_rows(raw: DataFrame) -> DataFrame:

@@ -64,7 +64,7 @@ VALID_ROW_SQL = (
     + " AND (cover_type IS NULL OR cover_type BETWEEN 1 AND 7)"
 )
 
-_TIE_SQL = ", ".join(f"{c} ASC NULLS FIRST" for c in
+_TIE_SQL = ", ".join(f"{c} DESC NULLS LAST" for c in
                      ["tile"] + TERRAIN + ["wilderness_area", "soil_type", "cover_type"])
 
 # Current cells: latest valid observation per cell, groups un-dummied.
@@ -73,7 +73,7 @@ SELECT {", ".join(["cell_id", "batch_id", "tile", "observed_at"] + TERRAIN)},
        wilderness_area, soil_type, cover_type
 FROM (
   SELECT *, row_number() OVER (PARTITION BY cell_id
-         ORDER BY observed_at DESC NULLS LAST, batch_id DESC, {_TIE_SQL}) AS rn
+         ORDER BY observed_at DESC NULLS LAST, batch_id DESC NULLS LAST, {_TIE_SQL}) AS rn
   FROM (
     SELECT cell_id, batch_id, upper(trim(tile)) AS tile, observed_at, {", ".join(TERRAIN)},
            CAST({_level(WILDERNESS)} AS INTEGER) AS wilderness_area,

@@ -15,6 +15,8 @@ from tabkit.operators import profile, split
 from tabkit.operators.dims import checked_small
 from tabkit.plans.common import (BUCKET_SQL, CURRENT_CELLS_SQL, _level, code_list, current,
                                  labelled_current, raw_cells, with_ctes)
+from tabkit.session import fresh_dir
+from tabkit.sources.csv import read_with_header, write_single_csv
 from tabkit.sources.schemas import SOIL, TERRAIN, WILDERNESS
 
 
@@ -298,3 +300,23 @@ SAMPLE_N_SQL = with_ctes(
     f"SELECT cell_id, cover_type, {', '.join(TERRAIN)} FROM lab "
     "ORDER BY ('0x' || substr(md5('7:' || CAST(cell_id AS VARCHAR)), 1, 8))::BIGINT, cell_id LIMIT 1000",
     lab=_LAB)
+
+
+# ------------------------------------------------------------ CSV sink
+
+CLASS_DISTRIBUTION_SCHEMA = "cover_code int, cover_name string, cells bigint, share double"
+
+
+def csv_sink_roundtrip(spark: SparkSession, folder: str, target: str | None = None,
+                       mode: str = "errorifexists") -> DataFrame:
+    """Write the class distribution as one CSV file with header into a new folder, read it back.
+
+    Writing into an existing folder fails unless ``mode`` is 'overwrite'.
+    """
+    target = target or fresh_dir(spark, "class-distribution-csv")
+    write_single_csv(class_distribution(spark, folder), target, mode=mode)
+    schema = spark.createDataFrame([], CLASS_DISTRIBUTION_SCHEMA).schema
+    return read_with_header(spark, target, schema)
+
+
+CSV_SINK_ROUNDTRIP_SQL = CLASS_DISTRIBUTION_SQL
