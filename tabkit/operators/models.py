@@ -79,7 +79,16 @@ def with_class_probabilities(scored: DataFrame, labels: list[int], classes=CLASS
     The predicted class is the first class with the largest probability, so
     ties go to the smaller class.
     """
-    arr = vector_to_array(F.col("probability"))
+    return _class_probabilities(scored, vector_to_array(F.col("probability")), labels, classes)
+
+
+def with_class_probability_array(scored: DataFrame, array_col: str, labels: list[int],
+                                 classes=CLASSES) -> DataFrame:
+    """:func:`with_class_probabilities` for probabilities already held as an array column."""
+    return _class_probabilities(scored, F.col(array_col), labels, classes)
+
+
+def _class_probabilities(scored: DataFrame, arr, labels: list[int], classes) -> DataFrame:
     pos = {label: i for i, label in enumerate(labels)}
     probs = F.array(*[F.element_at(arr, pos[c] + 1) if c in pos else F.lit(0.0) for c in classes])
     out = scored.withColumn("probabilities", probs)
@@ -112,3 +121,32 @@ def first_order_check(scored: DataFrame, labels: list[int], features: list[str])
             items.append(F.struct(F.lit(label).alias("cover_type"), F.lit(f).alias("term"),
                                   F.col(f"px{k}_{j}").alias("model"), F.col(f"yx{k}_{j}").alias("data")))
     return wide.select(F.explode(F.array(*items)).alias("r")).select("r.*")
+
+
+def first_order_check_vector(scored: DataFrame, labels: list[int], vector_col: str,
+                             terms: list[str]) -> DataFrame:
+    """:func:`first_order_check` for features held in one vector column.
+
+    Term 'share' compares the mean predicted probability of a class with
+    its share of the rows; every feature term compares sum(p_k * x_j) with
+    the sum of x_j over rows of class k.
+    """
+    x = vector_to_array(F.col(vector_col))
+    p = vector_to_array(F.col("probability"))
+    aggs = []
+    for k in range(len(labels)):
+        pk = F.element_at(p, k + 1)
+        yk = (F.col(LABEL) == F.lit(float(k))).cast("double")
+        aggs += [F.avg(pk).alias(f"p{k}"), F.avg(yk).alias(f"y{k}")]
+        for j in range(len(terms)):
+            xj = F.element_at(x, j + 1)
+            aggs += [F.sum(pk * xj).alias(f"px{k}_{j}"), F.sum(yk * xj).alias(f"yx{k}_{j}")]
+    wide = scored.agg(*aggs)
+    items = []
+    for k, label in enumerate(labels):
+        items.append(F.struct(F.lit(label).alias("cover_type"), F.lit("share").alias("term"),
+                              F.col(f"p{k}").alias("model"), F.col(f"y{k}").alias("data")))
+        for j, t in enumerate(terms):
+            items.append(F.struct(F.lit(label).alias("cover_type"), F.lit(t).alias("term"),
+                                  F.col(f"px{k}_{j}").alias("model"), F.col(f"yx{k}_{j}").alias("data")))
+    return wide.select(F.explode(F.array(*items)).alias("r")).select("r.*")

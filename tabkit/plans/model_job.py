@@ -309,3 +309,31 @@ def result_tables_export(spark: SparkSession, folder: str, target: str | None =
         back = read_table(spark, target, name)
         rows.append((name, _p(target, name), back.count()))
     return spark.createDataFrame(rows, "result_table string, path string, rows bigint")
+
+
+def model_confusion(spark: SparkSession, folder: str) -> DataFrame:
+    """Confusion counts of each fitted model on each side of the split (zero cells kept)."""
+    return read_table(spark, ensure_model_job(spark, folder), "confusion")
+
+
+def lr_optimality_check(spark: SparkSession, folder: str) -> DataFrame:
+    """First-order conditions of each saved unpenalised fit over its training rows.
+
+    One row per feature set, class and term with the model side and the data
+    side of the condition; at the optimum both are equal.
+    """
+    output = ensure_model_job(spark, folder)
+    prep, indexer, models = load_run(spark, output)
+    prepared = MD.prepare(spark, folder)
+    labels = M.class_labels(indexer)
+    vectors = prep.transform(indexer.transform(prepared.train)).cache()
+    parts = []
+    pca_k = len(FT.pca_stage(prep).explainedVariance)
+    for fs, model in models.items():
+        scored = model.copy().setFeaturesCol(fs).transform(vectors)
+        check = M.first_order_check_vector(scored, labels, fs, MD.terms_of(fs, pca_k))
+        parts.append(check.select(F.lit(fs).alias("feature_set"), "*"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -18,6 +18,7 @@ from dataclasses import dataclass, field
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import StringIndexerModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,7 +99,8 @@ class ModelRun:
         """Long rows (cell_id, cover_type, bucket, feature_set, predicted_type, probabilities).
 
         All fitted models score the same projected rows in one pass; their
-        outputs are then stacked into one row per cell and feature set.
+        probability vectors are then exploded into one row per cell and
+        feature set, so the upstream plan runs once.
         """
         df = self.vectors(rows)
         names = list(self.fits)
@@ -107,15 +109,11 @@ class ModelRun:
             m.setFeaturesCol(fs).setProbabilityCol(f"prob_{fs}") \
                 .setRawPredictionCol(f"raw_{fs}").setPredictionCol(f"pred_{fs}")
             df = m.transform(df)
-        parts = []
-        for fs in names:
-            one = df.select("cell_id", "cover_type", "bucket", F.lit(fs).alias("feature_set"),
-                            F.col(f"prob_{fs}").alias("probability"))
-            parts.append(M.with_class_probabilities(one, self.labels).drop("probability"))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        per_set = F.array(*[F.struct(F.lit(fs).alias("feature_set"),
+                                     vector_to_array(F.col(f"prob_{fs}")).alias("p")) for fs in names])
+        long = df.select("cell_id", "cover_type", "bucket", F.explode(per_set).alias("s")).select(
+            "cell_id", "cover_type", "bucket", "s.feature_set", F.col("s.p").alias("p"))
+        return M.with_class_probability_array(long, "p", self.labels).drop("p")
 
 
 def fit_run(spark: SparkSession, folder: str, feature_sets=tuple(FT.FEATURE_SETS), seed: int = SEED,
