@@ -170,18 +170,23 @@ def cover_model_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cover_model_job_restart(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the job, run it again into the same folder, compare every non-timing table.
+    """Run the job, leave it as a stopped run would, re-run it, compare every non-timing table.
 
-    One row per result table: rows of each run and whether they are identical.
+    The stopped state is a 'running' status with a truncated scorecard in the
+    output folder. One row per result table: rows of the complete first run,
+    rows after the re-run, and whether the tables are identical.
     """
     output = fresh_dir(spark, "cover-model-restart")
     run_cover_model_job(spark, folder, output)
     first = {n: read_table(spark, output, n).collect() for n in TABLES}
+    _set_status(spark, output, "running", MD.SEED, folder)
+    partial = spark.createDataFrame(first["scorecard"][:1], SCORECARD_SCHEMA)
+    write_single_csv(partial, _p(output, "scorecard"), mode="overwrite")
     run_cover_model_job(spark, folder, output)
     rows = []
     for n in TABLES:
-        second = read_table(spark, output, n).collect()
-        a, b = first[n], second[n]
+        a = first[n]
+        b = read_table(spark, output, n).collect()
         if n == "scorecard":
             a = [r for r in a if r["measure"] != "fit_minutes"]
             b = [r for r in b if r["measure"] != "fit_minutes"]
