@@ -23,7 +23,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("source")
     parser.add_argument("output")
     parser.add_argument("--seed", type=int, default=200)
-    parser.add_argument("--parallelism", type=int, default=8)
+    parser.add_argument("--parallelism", type=int, default=None,
+                        help="concurrent fits of the tuning grid (default: two per core, at most 32)")
     args = parser.parse_args(argv)
 
     spark = build_session(f"tabkit-{args.job}")

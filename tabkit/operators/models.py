@@ -9,6 +9,7 @@ tables ``(cover_type, term, coefficient)`` so that nothing depends on row order.
 
 from __future__ import annotations
 
+import math
 import time
 from dataclasses import dataclass
 
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 LABEL = "label"
 CLASSES = [1, 2, 3, 4, 5, 6, 7]
 INTERCEPT = "intercept"
+# Target size of one partition of cached training vectors when many fits run at once.
+FIT_PARTITION_BYTES = 64 * 1024 * 1024
 
 
 def label_indexer(label_col: str = "cover_type") -> StringIndexer:
@@ -40,13 +43,32 @@ def logistic(features_col: str, reg_param: float = 0.0, elastic_net: float = 0.0
 class TimedFit:
     model: LogisticRegressionModel
     minutes: float
+    iterations: int = 0
 
 
 def fit_timed(estimator: LogisticRegression, train: DataFrame) -> TimedFit:
-    """Fit and measure wall-clock minutes of the fit alone."""
+    """Fit and measure wall-clock minutes of the fit alone, with its iteration count."""
     start = time.perf_counter()
     model = estimator.fit(train)
-    return TimedFit(model, (time.perf_counter() - start) / 60.0)
+    minutes = (time.perf_counter() - start) / 60.0
+    iterations = model.summary.totalIterations if model.hasSummary else 0
+    return TimedFit(model, minutes, int(iterations))
+
+
+def sized_for_fits(rows: DataFrame, row_count: int, n_features: int,
+                   target_bytes: int = FIT_PARTITION_BYTES) -> DataFrame:
+    """Rows coalesced to about ``target_bytes`` of dense vectors per partition.
+
+    A fit's iteration is one Spark job over every partition of its input. When
+    many fits run at once, small inputs are best held in few partitions so
+    each iteration is one short task and the fits overlap on the cores; large
+    inputs keep one partition per ``target_bytes`` and spread over the
+    cluster. Coalescing never shuffles and keeps the row order.
+    """
+    width = 8 * (n_features + 2)
+    wanted = max(1, math.ceil(row_count * width / target_bytes))
+    current = rows.rdd.getNumPartitions()
+    return rows.coalesce(wanted) if wanted < current else rows
 
 
 def class_labels(indexer: StringIndexerModel) -> list[int]:

@@ -9,6 +9,7 @@ evaluation, and the result tables written as single CSV files with header:
 * ``coefficients``       feature_set, cover_type, term, coefficient
 * ``explained_variance`` pc, pct_var
 * ``loadings``           feature, pc, loading (canonical signs)
+* ``fits``               feature_set, fit_minutes, iterations, reached_max_iter
 
 Fitted models are saved under ``models/`` (preprocessing pipeline, label
 index, one logistic model per feature set) plus ``scoring_model``, the
@@ -48,12 +49,14 @@ CONFUSION_SCHEMA = "feature_set string, side string, actual int, predicted int,
 COEFFICIENT_SCHEMA = "feature_set string, cover_type int, term string, coefficient double"
 VARIANCE_SCHEMA = "pc int, pct_var double"
 LOADING_SCHEMA = "feature string, pc int, loading double"
+FITS_SCHEMA = "feature_set string, fit_minutes double, iterations int, reached_max_iter boolean"
 TABLES = {
     "scorecard": SCORECARD_SCHEMA,
     "confusion": CONFUSION_SCHEMA,
     "coefficients": COEFFICIENT_SCHEMA,
     "explained_variance": VARIANCE_SCHEMA,
     "loadings": LOADING_SCHEMA,
+    "fits": FITS_SCHEMA,
 }
 
 
@@ -63,7 +66,7 @@ def _p(base: str, *names: str) -> str:
 
 # ------------------------------------------------------------ the job
 
-def result_tables(spark: SparkSession, run: MD.ModelRun) -> dict[str, DataFrame]:
+def result_tables(spark: SparkSession, run: MD.ModelRun, max_iter: int = MD.MAX_ITER) -> dict[str, DataFrame]:
     """All result tables of a fitted run (small: per class, feature, component)."""
     counts = MD.evaluation_counts(run).cache()
     classes = spark.createDataFrame([(c,) for c in M.CLASSES], "cover_code int")
@@ -82,6 +85,9 @@ def result_tables(spark: SparkSession, run: MD.ModelRun) -> dict[str, DataFrame]
     for fs, fit in run.fits.items():
         score_rows.append((fs, "fit_minutes", float(fit.minutes)))
     scorecard = spark.createDataFrame(score_rows, SCORECARD_SCHEMA)
+    fits = spark.createDataFrame(
+        [(fs, float(fit.minutes), fit.iterations, fit.iterations >= max_iter) for fs, fit in run.fits.items()],
+        FITS_SCHEMA)
 
     coefficients = None
     for fs in run.fits:
@@ -93,7 +99,7 @@ def result_tables(spark: SparkSession, run: MD.ModelRun) -> dict[str, DataFrame]
         [(j + 1, float(v)) for j, v in enumerate(pca.explainedVariance.toArray())], VARIANCE_SCHEMA)
     loadings = loading_rows(spark, pca)
     return {"scorecard": scorecard, "confusion": confusion, "coefficients": coefficients,
-            "explained_variance": variance, "loadings": loadings}
+            "explained_variance": variance, "loadings": loadings, "fits": fits}
 
 
 def loading_rows(spark: SparkSession, pca_model, features=FT.MODEL_FEATURES) -> DataFrame:
@@ -120,7 +126,7 @@ def run_cover_model_job(spark: SparkSession, source: str, output: str, seed: int
     """Run the whole batch job from the tables in ``source`` into ``output``; returns the scorecard."""
     _set_status(spark, output, "running", seed, source)
     run = MD.fit_run(spark, source, seed=seed, max_iter=max_iter)
-    tables = result_tables(spark, run)
+    tables = result_tables(spark, run, max_iter)
     for name, df in tables.items():
         write_single_csv(df, _p(output, name), mode="overwrite")
     save_models(run, output)
@@ -190,6 +196,9 @@ def cover_model_job_restart(spark: SparkSession, folder: str) -> DataFrame:
         if n == "scorecard":
             a = [r for r in a if r["measure"] != "fit_minutes"]
             b = [r for r in b if r["measure"] != "fit_minutes"]
+        if n == "fits":
+            a = [(r["feature_set"], r["iterations"], r["reached_max_iter"]) for r in a]
+            b = [(r["feature_set"], r["iterations"], r["reached_max_iter"]) for r in b]
         same = sorted(map(tuple, a)) == sorted(map(tuple, b))
         rows.append((n, len(a), len(b), same))
     return spark.createDataFrame(rows, "result_table string, first_rows int, second_rows int, identical boolean")
@@ -236,10 +245,8 @@ def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fit_timing(spark: SparkSession, folder: str) -> DataFrame:
-    """Wall-clock minutes of each model fit of the job."""
-    card = read_table(spark, ensure_model_job(spark, folder), "scorecard")
-    return card.where(F.col("measure") == "fit_minutes").select(
-        "feature_set", F.col("value").alias("fit_minutes"))
+    """Wall-clock minutes of each model fit of the job, with iterations and whether the cap was hit."""
+    return read_table(spark, ensure_model_job(spark, folder), "fits")
 
 
 def load_run(spark: SparkSession, output: str) -> tuple[PipelineModel, StringIndexerModel, dict]:

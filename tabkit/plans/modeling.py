@@ -1,10 +1,10 @@
 """The cover model: features, split, preprocessing, three logistic fits, evaluation.
 
-``prepare`` builds the 59-column feature table of labelled current cells,
-tags each row with its hash bucket and checkpoints the table into the
-session's reliable checkpoint folder, so every later stage (scaler, PCA,
-the iterative fits, scoring) reads materialised rows instead of re-running
-cleaning, and a lost executor costs a re-read rather than a recompute.
+``prepare`` writes the labelled current cells with their hash bucket as a
+Parquet table in the session's shared work folder and derives the 59-column
+feature table from it, so every later stage (scaler, PCA, the iterative
+fits, scoring) reads materialised rows instead of re-running cleaning, and
+a lost executor costs a re-read rather than a recompute.
 
 ``ModelRun`` fits the preprocessing pipeline on the training part only and
 one unpenalised multinomial logistic model per feature set (unscaled, scaled,
@@ -27,7 +27,7 @@ from tabkit.operators import evaluate as E
 from tabkit.operators import features as FT
 from tabkit.operators import models as M
 from tabkit.plans.common import labelled_current
-from tabkit.session import checkpoint_dir
+from tabkit.session import fresh_dir
 
 SEED = 200
 PCA_K = 10
@@ -49,14 +49,21 @@ def ml_partitions(spark: SparkSession) -> int:
 
 def prepare(spark: SparkSession, folder: str, seed: int = SEED, cells: DataFrame | None = None,
             train_pct: int = 80) -> Prepared:
-    """Feature table of labelled current cells with bucket, checkpointed, and its split."""
-    checkpoint_dir(spark)
+    """Feature table of labelled current cells with bucket, materialised, and its split.
+
+    The clean rows (17 columns plus bucket, dummies kept as two levels) are
+    written once as Parquet under the shared work folder, which cuts the
+    lineage back to the raw table and stays compact; the 59 features are a
+    projection of those rows. Hash partitioning by cell and a sort inside
+    each partition fix the row order, so fits over the table are
+    reproducible run to run and spread over at least one partition per core.
+    """
     cells = cells if cells is not None else labelled_current(spark, folder)
-    # Hash partitioning by cell and a sort inside each partition fix the row
-    # order, so fits over the table are reproducible run to run.
-    feats = (FT.feature_table(cells).withColumn("bucket", X.hash_bucket("cell_id", seed))
-             .repartition(ml_partitions(spark), "cell_id").sortWithinPartitions("cell_id"))
-    feats = feats.checkpoint(eager=True)
+    target = fresh_dir(spark, "model-cells")
+    cells.withColumn("bucket", X.hash_bucket("cell_id", seed)).write.parquet(target)
+    base = (spark.read.parquet(target).repartition(ml_partitions(spark), "cell_id")
+            .sortWithinPartitions("cell_id"))
+    feats = FT.feature_table(base, keep=("cell_id", "cover_type", "bucket"))
     return Prepared(feats, feats.where(F.col("bucket") < train_pct),
                     feats.where(F.col("bucket") >= train_pct))
 

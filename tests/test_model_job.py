@@ -33,6 +33,15 @@ def test_scorecard_shape_and_ranges(spark, job):
         assert card[(fs, "fit_minutes")] > 0
 
 
+def test_fit_report_counts_iterations_up_to_the_cap(spark, job):
+    _, output = job
+    fits = MJ.read_table(spark, output, "fits").collect()
+    assert sorted(r.feature_set for r in fits) == ["pca", "scaled", "unscaled"]
+    for r in fits:
+        assert 1 <= r.iterations <= 500 and r.fit_minutes > 0
+        assert r.reached_max_iter == (r.iterations >= 500)
+
+
 def test_confusion_counts_cover_every_row(spark, job):
     folder, output = job
     conf = MJ.read_table(spark, output, "confusion")
@@ -91,6 +100,9 @@ def test_restart_reproduces_every_non_timing_table(spark, job):
         if n == "scorecard":
             after = [r for r in after if r[1] != "fit_minutes"]
             want = [r for r in before[n] if r[1] != "fit_minutes"]
+        elif n == "fits":
+            after = [(r[0],) + tuple(r[2:]) for r in after]
+            want = [(r[0],) + tuple(r[2:]) for r in before[n]]
         else:
             want = before[n]
         assert after == want, n

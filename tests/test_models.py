@@ -85,3 +85,14 @@ def test_feature_covariance_matches_numpy(spark):
     assert cov[("x", "x")] == pytest.approx(c[0, 0], rel=1e-10)
     assert cov[("x", "y")] == pytest.approx(c[0, 1], rel=1e-10)
     assert len(cov) == 3
+
+
+def test_fit_rows_are_coalesced_by_size_without_losing_rows(spark):
+    df = spark.range(0, 4000, 1, 8)
+    small = M.sized_for_fits(df, 4000, 59)
+    assert small.rdd.getNumPartitions() == 1
+    assert sorted(r.id for r in small.collect()) == list(range(4000))
+    # 64 MB per partition of 59-wide vectors is about 131,000 rows; claiming
+    # half a million rows asks for four partitions.
+    assert M.sized_for_fits(df, 500_000, 59).rdd.getNumPartitions() == 4
+    assert M.sized_for_fits(df, 10 ** 9, 59).rdd.getNumPartitions() == 8
