@@ -101,10 +101,47 @@ def class_transitions(raw: DataFrame) -> DataFrame:
     obs = (valid_rows(raw)
            .where(F.col("observed_at").isNotNull() & F.col("cover_type").isNotNull())
            .select("cell_id", "observed_at", "batch_id", "cover_type").distinct())
-    w = Window.partitionBy("cell_id").orderBy("observed_at", "batch_id", "cover_type")
-    pairs = (obs.withColumn("from_type", F.lag("cover_type").over(w))
-             .where(F.col("from_type").isNotNull())
-             .select("cell_id", "from_type", F.col("cover_type").alias("to_type")))
+    return transition_counts(consecutive_pairs(
+        obs, "cell_id", ["observed_at", "batch_id", "cover_type"], "cover_type"))
+
+
+def consecutive_pairs(df: DataFrame, key: str, order: list[str], value: str) -> DataFrame:
+    """(key, from_type, to_type) for each consecutive pair of rows of a key in ``order``.
+
+    A window partitioned by ``key`` alone would put a key holding a large
+    share of the rows into one task. Instead the rows are range-partitioned
+    on (key, order), which splits such a key over several partitions, and
+    the window runs per (key, partition) segment. The pairs that straddle two
+    segments join the last row of one segment to the first row of the next;
+    those are found from the segment ends only (at most two rows per key and
+    partition), so no task holds more than one range partition of rows.
+    """
+    keys = [key, *order]
+    seg = (df.repartitionByRange(*keys)
+           .withColumn("_seg", F.spark_partition_id()))
+    w = Window.partitionBy(key, "_seg").orderBy(*order)
+    # First and last rows are marked by lag/lead of a constant, so every branch
+    # below reads the same window over one shared shuffle.
+    marked = (seg.withColumn("_prev", F.lag(value).over(w))
+              .withColumn("_first", F.lag(F.lit(1)).over(w).isNull())
+              .withColumn("_last", F.lead(F.lit(1)).over(w).isNull()))
+    inner = (marked.where(~F.col("_first"))
+             .select(key, F.col("_prev").alias("from_type"), F.col(value).alias("to_type")))
+    # Segment ends: the first row (kind 0) and last row (kind 1) of each segment.
+    kinds = F.filter(F.array(F.when(F.col("_first"), F.lit(0)), F.when(F.col("_last"), F.lit(1))),
+                     lambda k: k.isNotNull())
+    ends = marked.where(F.col("_first") | F.col("_last")).select(
+        key, "_seg", F.explode(kinds).alias("_kind"), F.col(value).alias("_v"))
+    w_end = Window.partitionBy(key).orderBy("_seg", "_kind")
+    across = (ends.withColumn("_pk", F.lag("_kind").over(w_end))
+              .withColumn("_pv", F.lag("_v").over(w_end))
+              .where((F.col("_kind") == 0) & (F.col("_pk") == 1))
+              .select(key, F.col("_pv").alias("from_type"), F.col("_v").alias("to_type")))
+    return inner.unionByName(across)
+
+
+def transition_counts(pairs: DataFrame, key: str = "cell_id") -> DataFrame:
+    """Per (from_type, to_type): number of pairs and of distinct keys having one."""
     return pairs.groupBy("from_type", "to_type").agg(
         F.count(F.lit(1)).cast("bigint").alias("transitions"),
-        F.count_distinct("cell_id").cast("bigint").alias("cells"))
+        F.count_distinct(key).cast("bigint").alias("cells"))
