@@ -1,13 +1,15 @@
 """Command line for the batch jobs, for use with ``spark-submit``.
 
     spark-submit tabkit/cli.py cover-model  <source> <output> [--seed 200]
+    spark-submit tabkit/cli.py cover-model-csv <csv file or folder> <output> [--seed 200]
     spark-submit tabkit/cli.py exploratory  <source> <output>
     spark-submit tabkit/cli.py clean-table  <source> <output>
     spark-submit tabkit/cli.py csv-ingest   <source> <output>
     spark-submit tabkit/cli.py tuning       <source> <output> [--seed 200] [--parallelism 8]
 
-``source`` is the folder holding the tables as ``<name>.parquet``; paths may
-be any Hadoop file-system URI.
+``source`` is the folder holding the tables as ``<name>.parquet``
+(``cover-model-csv`` takes headerless 55-integer cover files instead); paths
+may be any Hadoop file-system URI.
 """
 
 from __future__ import annotations
@@ -19,7 +21,8 @@ from tabkit.session import build_session
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="tabkit")
-    parser.add_argument("job", choices=["cover-model", "exploratory", "clean-table", "csv-ingest", "tuning"])
+    parser.add_argument("job", choices=["cover-model", "cover-model-csv", "exploratory", "clean-table",
+                                        "csv-ingest", "tuning"])
     parser.add_argument("source")
     parser.add_argument("output")
     parser.add_argument("--seed", type=int, default=200)
@@ -31,6 +34,9 @@ def main(argv: list[str] | None = None) -> None:
     if args.job == "cover-model":
         from tabkit.plans.model_job import run_cover_model_job
         run_cover_model_job(spark, args.source, args.output, args.seed).show(truncate=False)
+    elif args.job == "cover-model-csv":
+        from tabkit.plans.model_job import run_cover_model_job_csv
+        run_cover_model_job_csv(spark, args.source, args.output, args.seed).show(truncate=False)
     elif args.job == "exploratory":
         from tabkit.plans.profile_job import run_exploratory_job
         run_exploratory_job(spark, args.source, args.output).show(truncate=False)

@@ -35,6 +35,7 @@ from pyspark.ml.feature import StringIndexerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabkit.operators import clean
 from tabkit.operators import evaluate as E
 from tabkit.operators import features as FT
 from tabkit.operators import models as M
@@ -42,7 +43,7 @@ from tabkit.operators.dims import checked_small
 from tabkit.plans import modeling as MD
 from tabkit.plans.common import code_list, current
 from tabkit.session import fresh_dir, work_dir
-from tabkit.sources.csv import read_with_header, write_single_csv
+from tabkit.sources.csv import read_cover_csv, read_with_header, write_single_csv
 
 SCORECARD_SCHEMA = "feature_set string, measure string, value double"
 CONFUSION_SCHEMA = "feature_set string, side string, actual int, predicted int, rows bigint"
@@ -122,10 +123,14 @@ def save_models(run: MD.ModelRun, output: str) -> None:
 
 
 def run_cover_model_job(spark: SparkSession, source: str, output: str, seed: int = MD.SEED,
-                        max_iter: int = MD.MAX_ITER) -> DataFrame:
-    """Run the whole batch job from the tables in ``source`` into ``output``; returns the scorecard."""
+                        max_iter: int = MD.MAX_ITER, prepared: MD.Prepared | None = None) -> DataFrame:
+    """Run the whole batch job from the tables in ``source`` into ``output``; returns the scorecard.
+
+    ``prepared`` replaces the feature table built from ``source`` (see
+    :func:`run_cover_model_job_csv`).
+    """
     _set_status(spark, output, "running", seed, source)
-    run = MD.fit_run(spark, source, seed=seed, max_iter=max_iter)
+    run = MD.fit_run(spark, source, seed=seed, max_iter=max_iter, prepared=prepared)
     tables = result_tables(spark, run, max_iter)
     for name, df in tables.items():
         write_single_csv(df, _p(output, name), mode="overwrite")
@@ -134,6 +139,20 @@ def run_cover_model_job(spark: SparkSession, source: str, output: str, seed: int
     return read_table(spark, output, "scorecard")
 
 
+def run_cover_model_job_csv(spark: SparkSession, csv_path: str, output: str, seed: int = MD.SEED,
+                            max_iter: int = MD.MAX_ITER) -> DataFrame:
+    """The batch job on headerless 55-integer cover file(s) instead of a table folder.
+
+    Every valid labelled line is one training or test row (lines are not
+    de-duplicated, as each is its own cell); the split, features, fits and
+    result tables are those of :func:`run_cover_model_job`.
+    """
+    raw = read_cover_csv(spark, csv_path)
+    cells = clean.labelled(clean.to_clean_columns(clean.valid_rows(raw)))
+    prepared = MD.prepare(spark, csv_path, seed=seed, cells=cells)
+    return run_cover_model_job(spark, csv_path, output, seed=seed, max_iter=max_iter, prepared=prepared)
+
+
 def _set_status(spark: SparkSession, output: str, state: str, seed: int, source: str) -> None:
     spark.createDataFrame([(state, seed, source)], "state string, seed int, source string") \
         .coalesce(1).write.mode("overwrite").parquet(_p(output, "_status"))

@@ -8,8 +8,11 @@ so it must never be used for row-level output.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tabkit.sources.schemas import COVER_CELLS, RAW_FIELDS
+
 
 def read_headerless(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",") -> DataFrame:
     """Headerless CSV bound by position to the declared schema."""
@@ -29,6 +32,23 @@ def positional_names(df: DataFrame, names: list[str]) -> DataFrame:
     return df.toDF(*names)
 
 
+def read_cover_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Headerless 55-integer cover file(s) as raw cell rows (the ``cover_cells`` layout).
+
+    Columns are bound by position to the terrain measures, the 4 wilderness
+    and 40 soil dummies and the label. The files carry no cell key, so each
+    line is its own cell: ``cell_id`` is Spark's monotonically increasing id,
+    which is fixed by the file splits of the scan. Callers that need the ids
+    to stay put write the rows out once (the model job does). Batch, tile and
+    observation time are null.
+    """
+    schema = T.StructType([T.StructField(c, T.IntegerType()) for c in RAW_FIELDS])
+    rows = read_headerless(spark, path, schema)
+    extra = {f.name: F.lit(None).cast(f.dataType) for f in COVER_CELLS.fields if f.name not in RAW_FIELDS}
+    extra["cell_id"] = F.monotonically_increasing_id()
+    return rows.withColumns(extra).select(*COVER_CELLS.fieldNames())
+
+
 def write_single_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a small table as exactly one CSV data file with a header line.
 

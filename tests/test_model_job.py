@@ -106,3 +106,37 @@ def test_restart_reproduces_every_non_timing_table(spark, job):
         else:
             want = before[n]
         assert after == want, n
+
+
+def test_job_on_headerless_cover_file(spark):
+    from tabkit.operators import clean
+    from tabkit.sources.csv import read_cover_csv
+    from tabkit.sources.schemas import RAW_FIELDS
+
+    base = tempfile.mkdtemp(prefix="tabkit-csvjob-")
+    src = os.path.join(base, "cover.csv")
+    rows = (spark.read.parquet(os.path.join(sf_dir("sf0.001"), "cover_cells.parquet"))
+            .select(*RAW_FIELDS).where(F.col("cover_type").isNotNull()).limit(300))
+    # Made-up odd lines: two wilderness areas set, the elevation sentinel, no label.
+    terrain = [2500, 10, 5, 100, 10, 500, 200, 220, 150, 600]
+    soil = [1] + [0] * 39
+    odd = [terrain + [1, 1, 0, 0] + soil + [2],
+           [-9999] + terrain[1:] + [1, 0, 0, 0] + soil + [2],
+           terrain + [1, 0, 0, 0] + soil + [None]]
+    odd_df = spark.createDataFrame(odd, ", ".join(f"{c} int" for c in RAW_FIELDS))
+    rows.unionByName(odd_df).coalesce(2).write.option("header", False).csv(src)
+
+    raw = read_cover_csv(spark, src)
+    assert raw.columns[:4] == ["cell_id", "batch_id", "tile", "observed_at"]
+    assert raw.count() == 303
+    assert raw.select("cell_id").distinct().count() == raw.count()
+    usable = clean.labelled(clean.valid_rows(raw)).count()
+    assert 0 < usable <= 300
+    assert clean.labelled(clean.valid_rows(odd_df.withColumn("cell_id", F.lit(0)))).count() == 0
+
+    output = os.path.join(base, "out")
+    card = MJ.run_cover_model_job_csv(spark, src, output, seed=200, max_iter=20).collect()
+    assert len(card) == 9
+    conf = MJ.read_table(spark, output, "confusion")
+    totals = conf.groupBy("feature_set").agg(F.sum("rows").alias("n")).collect()
+    assert len(totals) == 3 and all(r.n == usable for r in totals)
