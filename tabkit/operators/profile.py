@@ -45,13 +45,13 @@ def _share(part, whole):
 def class_distribution(cells: DataFrame, classes: DataFrame, label: str = "cover_type") -> DataFrame:
     """Cells per class in code-list order; classes without cells count 0."""
     counts = cells.groupBy(F.col(label).alias("cover_code")).agg(F.count(F.lit(1)).alias("cells"))
-    # Total over every counted cell, including codes missing from the list (one row).
-    total = counts.agg(F.sum("cells").alias("_total"))
+    # Total over every counted cell, including codes missing from the list,
+    # as a scalar subquery (one value, evaluated once).
+    total = counts.agg(F.sum("cells")).scalar()
     base = checked_small(classes).join(counts, "cover_code", "left").fillna(0, ["cells"])
-    out = base.crossJoin(F.broadcast(total))
-    return out.select(
+    return base.select(
         "cover_code", "cover_name", F.col("cells").cast("bigint").alias("cells"),
-        _share(F.col("cells"), F.coalesce(F.col("_total"), F.lit(0))).alias("share"),
+        _share(F.col("cells"), F.coalesce(total, F.lit(0))).alias("share"),
     ).orderBy("cover_code")
 
 
