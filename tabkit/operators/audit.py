@@ -114,7 +114,7 @@ def consecutive_pairs(df: DataFrame, key: str, order: list[str], value: str) ->
     the window runs per (key, partition) segment. The pairs that straddle two
     segments join the last row of one segment to the first row of the next;
     those are found from the segment ends only (at most two rows per key and
-    partition), so no task holds more than one range partition of rows.
+    partition), so no window group is larger than one range partition.
     """
     keys = [key, *order]
     seg = (df.repartitionByRange(*keys)
