@@ -101,13 +101,13 @@ def mix_sources(docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[
             .groupBy(*leaf).agg(
                 F.max(F.when(F.col("fits"), F.col("place"))).alias("last_fit"),
                 F.first(F.shiftleft(F.col("cut_range").cast("long"), 64 - _BUCKET_BITS)).alias("range_start"))
-            .select(*(F.col(n).alias(f"c{n}") for n in leaf),
-                    F.coalesce("last_fit", F.col("range_start") - 1).alias("last_place")))
+            .select(*(F.col(n).alias(f"c{n}") for n in leaf), "range_start", "last_fit"))
     at_leaf = F.lit(True)
     for name in leaf:
         at_leaf &= F.col(name).eqNullSafe(F.col(f"c{name}"))
-    cuts = leaves.join(last, at_leaf, "left").select(*leaf, "full_epochs", "last_place")
-    partial = F.xxhash64("_key", "full_epochs") <= F.col("last_place")
+    cuts = leaves.join(last, at_leaf, "left").select(*leaf, "full_epochs", "range_start", "last_fit")
+    own_place = F.xxhash64("_key", "full_epochs")
+    partial = (own_place < F.col("range_start")) | (own_place <= F.coalesce("last_fit", F.lit(-1 << 63)))
     times = F.col("full_epochs") + F.coalesce(partial, F.lit(False)).cast("int")
     return (keyed.join(saved(cuts), same).withColumn("_times", times).where("_times > 0")
             .withColumn("_epoch", F.explode(F.sequence(F.lit(0), F.col("_times") - 1)))

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabkit.llm.decontaminate import benchmark_overlaps
+from tabkit.llm.grading import fit_ratings, grade_documents
 from tabkit.llm.mixing import mix_sources
 from tabkit.llm.near_duplicates import near_duplicate_classes
+from tabkit.llm.personal_data import FORMATS, find_personal_data
 from tabkit.llm.quality import judge
 from tabkit.llm.sharding import assign_shards
+from tabkit.llm.url_filter import filter_urls
 
+HOST_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+#: Hosts and paths of advertising, betting, adult and pill shops.
+URL_PATTERNS = ("^ads^", "^adult^", "^bets^", "^casino^", "^pills^", "^porn^", "^spam^", "^track^")
 SHARDS = [f"shard-{n:03d}" for n in range(256)]
 
 
@@ -50,3 +56,33 @@ def mix_documents(docs: DataFrame, max_epochs: int) -> DataFrame:
     levels = {"domain": domain, "lang": F.col("lang"), "source": F.col("source")}
     weights = {"domain": {"crawl": 0.5, "curated": 0.5}, "lang": {"en": 3.0}}
     return mix_sources(docs, levels, weights, budget_share=0.8, max_epochs=max_epochs, seed=17)
+
+
+def document_grades(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected grade (0 toxic, 1 poor, 2 good) and chance of the top grade of every document."""
+    docs = table(spark, folder, "documents")
+    grade = F.when(F.col("toxic") == 1, 0).otherwise(1 + F.col("quality"))
+    return grade_documents(docs, fit_ratings(docs, table(spark, folder, "labels"), grade), wanted=2)
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of personal data of every document, a digest of the spans of fixed formats, and all spans.
+
+    A span is written kind:start:end; spans are sorted by kind, then start.
+    """
+    found = find_personal_data(table(spark, folder, "documents"))
+
+    def named(kind: str) -> Column:
+        return F.transform(kind, lambda s: F.concat_ws(":", F.lit(kind), s["start"], s["end"]))
+
+    def written(kinds: list[str]) -> Column:
+        return F.array_join(F.concat(*map(named, kinds)), ",")
+
+    return found.select("doc_id", *(F.size(kind).cast("long").alias(f"n_{kind}") for kind in FORMATS),
+                        F.sha2(written([*FORMATS]), 256).alias("base_sha256"),
+                        written([*FORMATS, "credential"]).alias("spans"))
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Host, path, deciding rule and verdict of every page's url."""
+    return filter_urls(table(spark, folder, "pages"), HOST_RULES, URL_PATTERNS)

@@ -45,8 +45,11 @@ def _blocks(data: bytes) -> Iterator[bytes]:
     yield data[start:]
 
 
-def word_hashes(text: str | None, fold: bool = False) -> np.ndarray:
-    """One 64-bit hash per word, in order. ``fold`` ignores ASCII case and punctuation."""
+def word_hashes(text: str | None, fold: bool = False, stem: int | None = None) -> np.ndarray:
+    """One 64-bit hash per word, in order.
+
+    ``fold`` ignores ASCII case and punctuation, ``stem`` all but the first bytes of each word.
+    """
     data = (text or "").encode("utf-8", "surrogatepass")
     if fold:
         data = data.lower().translate(None, _PUNCTUATION)
@@ -62,6 +65,8 @@ def word_hashes(text: str | None, fold: bool = False) -> np.ndarray:
         within = np.arange(lengths.sum()) - np.repeat(first, lengths)
         weights = _WEIGHTS[within & 0xFFFF] * ((within >> 16 << 1) + 1).astype(np.uint64)
         letters = codes[_IS_WORD[codes]].astype(np.uint64) + np.uint64(1)
+        if stem:
+            letters[within >= stem] = 0
         out.append(mix(np.add.reduceat(letters * weights, first)))
     return np.concatenate(out) if out else np.empty(0, dtype=np.uint64)
 
