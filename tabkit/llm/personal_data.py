@@ -91,7 +91,8 @@ def vote_posteriors(votes: np.ndarray, counts: np.ndarray, rounds: int = 50) ->
 
     Each labeler has its own rates of yes and no on true and on false
     candidates, with as many imagined votes as real ones, three in four of them
-    right; abstentions say nothing. The majority of the votes cast is the first guess.
+    right; abstentions say nothing, and true and false are equally likely
+    beforehand. The majority of the votes cast is the first guess.
     """
     majority = (votes == YES).sum(axis=1) - (votes == NO).sum(axis=1)
     true = 1 / (1 + np.exp(-1.5 * majority))
@@ -99,7 +100,7 @@ def vote_posteriors(votes: np.ndarray, counts: np.ndarray, rounds: int = 50) ->
         logs = []
         for share, imagined in ((true, [0, 0.75, 0.25]), (1 - true, [0, 0.25, 0.75])):
             weight = counts * share
-            log = np.log((weight.sum() + 1) / (counts.sum() + 2)) * np.ones(len(votes))
+            log = np.zeros(len(votes))
             for labeler in votes.T:
                 votes_cast = counts[labeler != ABSTAIN].sum()
                 cast = np.bincount(labeler, weight, 3) + np.array(imagined) * (1 + votes_cast)

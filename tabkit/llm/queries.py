@@ -11,6 +11,7 @@ from tabkit.llm.mixing import mix_sources
 from tabkit.llm.near_duplicates import near_duplicate_classes
 from tabkit.llm.personal_data import FORMATS, find_personal_data
 from tabkit.llm.quality import judge
+from tabkit.llm.repeated_passages import remove_repeats
 from tabkit.llm.sharding import assign_shards
 from tabkit.llm.url_filter import filter_urls
 
@@ -86,3 +87,10 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Host, path, deciding rule and verdict of every page's url."""
     return filter_urls(table(spark, folder, "pages"), HOST_RULES, URL_PATTERNS)
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes of every document that lie in passages of 400 bytes found elsewhere too, and a digest of the rest."""
+    cleaned = remove_repeats(table(spark, folder, "documents"))
+    return cleaned.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                          F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

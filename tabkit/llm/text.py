@@ -88,8 +88,12 @@ def shingles(text: str | None, size: int = 5) -> np.ndarray:
     return window_hashes(words, min(size, len(words)) or 1)
 
 
-def map_rows(df: DataFrame, function: Callable[..., Iterator[tuple]], schema: str) -> DataFrame:
-    """Apply ``function(*row)``, which yields result tuples, to every row in Arrow batches."""
+def map_rows(df: DataFrame, function: Callable[..., Iterator[tuple]], schema: str,
+             finish: Callable[[], Iterator[tuple]] = lambda: iter(())) -> DataFrame:
+    """Apply ``function(*row)``, which yields result tuples, to every row in Arrow batches.
+
+    ``finish()`` yields what is left at the end of a partition.
+    """
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,6 +104,7 @@ def map_rows(df: DataFrame, function: Callable[..., Iterator[tuple]], schema: st
                 if len(rows) >= 2000:
                     yield as_batch(rows)
                     rows = []
+        rows.extend(finish())
         if rows:
             yield as_batch(rows)
 
