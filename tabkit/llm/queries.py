@@ -12,6 +12,7 @@ from tabkit.llm.near_duplicates import near_duplicate_classes
 from tabkit.llm.personal_data import FORMATS, find_personal_data
 from tabkit.llm.quality import judge
 from tabkit.llm.repeated_passages import remove_repeats
+from tabkit.llm.shared_passages import shared_passages
 from tabkit.llm.sharding import assign_shards
 from tabkit.llm.url_filter import filter_urls
 
@@ -94,3 +95,8 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     cleaned = remove_repeats(table(spark, folder, "documents"))
     return cleaned.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
                           F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def passages_in_common(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that a document shares with another, small changes included."""
+    return shared_passages(table(spark, folder, "documents"))

@@ -27,7 +27,7 @@ _BLOCK = 1 << 20
 _SORTED_BYTES = 1 << 18  # small groups are sorted together up to this size
 
 
-def _least(hashes: np.ndarray, width: int) -> np.ndarray:
+def smallest_neighbours(hashes: np.ndarray, width: int) -> np.ndarray:
     """Smallest of each ``width`` neighbouring values."""
     rows = -(-len(hashes) // width)
     padded = np.full(rows * width, np.iinfo(np.uint64).max, dtype=np.uint64)
@@ -48,7 +48,7 @@ def stretches(data: bytes, length: int, anchor: int) -> Iterator[tuple[int, int,
     for begin in range(0, len(data) - length + 1, _BLOCK):
         block = data[begin:begin + _BLOCK + length - 1]
         hashes = HashedBuffer(block).hashes(anchor)
-        least = _least(hashes, width)
+        least = smallest_neighbours(hashes, width)
         new = np.ones(len(least), dtype=bool)  # the anchor changes, or the one before has just been left behind
         new[1:] = (least[1:] != least[:-1]) | (hashes[:len(least) - 1] == least[:-1])
         starts = np.flatnonzero(new)
@@ -59,6 +59,17 @@ def stretches(data: bytes, length: int, anchor: int) -> Iterator[tuple[int, int,
                    int((hashes[start:start + width] == value).argmax()))
 
 
+def _joined(found: Iterator[tuple[int, int, int, int, int]]) -> list[tuple[int, int, int, int, int, int]]:
+    """Stretches with equal neighbours, as in periodic text, joined to one row; the last value tells how many."""
+    out: list[tuple] = []
+    for value, digest, start, count, place in found:
+        if out and out[-1][:2] == (value, digest) and out[-1][2] + count * out[-1][5] == start:
+            out[-1] = (*out[-1][:5], out[-1][5] + 1)
+        else:
+            out.append((value, digest, start, count, place, 1))
+    return out
+
+
 def repeats_within(groups: np.ndarray, anchors: np.ndarray, texts: list[bytes], length: int) -> list[np.ndarray]:
     """For each stretch, which of its passages also stand in another stretch of the same group."""
     buffer = HashedBuffer(b"".join(texts))
@@ -124,21 +135,21 @@ def _counted_repeats(pieces: DataFrame, length: int) -> DataFrame:
 def repeated_spans(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR) -> DataFrame:
     """(key, text_id, spans) of the documents with repeated passages; ``docs`` has key, text_id and text."""
     def row(key: int, text_id: int, text: str) -> Iterator[tuple]:
-        if found := list(stretches(text.encode("utf-8"), length, anchor)):
+        if found := _joined(stretches(text.encode("utf-8"), length, anchor)):
             yield key, text_id, *map(list, zip(*found))
 
-    names = ["anchor", "digest", "start", "passages", "place"]
+    names = ["anchor", "digest", "start", "passages", "place", "times"]
     listed = saved(map_rows(docs.select("key", "text_id", "text"), row,
                             "key bigint, text_id bigint, anchor array<bigint>, digest array<bigint>, "
-                            "start array<int>, passages array<int>, place array<int>"))
+                            "start array<int>, passages array<int>, place array<int>, times array<int>"))
     every = listed.select("key", "text_id", F.explode(F.arrays_zip(*names)).alias("s")).select("key", "text_id", "s.*")
-    shared = every.groupBy("anchor").count().where("count > 1").select("anchor")
+    shared = every.groupBy("anchor").agg(F.sum("times").alias("n")).where("n > 1").select("anchor")
     every = saved(every.join(shared, "anchor", "left_semi"))
 
     kinds = saved(every.groupBy("anchor", "digest").agg(
-        F.count("*").alias("copies"), F.min(F.struct("key", "text_id", "start", "passages", "place")).alias("first")))
+        F.sum("times").alias("copies"), F.min(F.struct("key", "text_id", "start", "passages", "place")).alias("first")))
     whole = (every.join(kinds.where("copies > 1").select("anchor", "digest"), ["anchor", "digest"], "left_semi")
-             .select("key", "text_id", "start", (F.col("start") + F.col("passages") - 1 + length).alias("end")))
+             .select("key", "text_id", "start", (F.col("start") + F.col("passages") * F.col("times") - 1 + length).alias("end")))
 
     most = min(MAX_SORTED, (MAX_BUFFER - _SORTED_BYTES) // (2 * length))
     sizes = kinds.groupBy("anchor").agg(F.count("*").alias("stretches"), F.min("copies").alias("fewest"))
