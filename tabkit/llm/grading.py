@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tabkit.llm.text import map_rows, mix, word_hashes
 
 FEATURES = 1 << 18
-MAX_RATED = 10_000  # ratings that a fit uses at most, drawn by a hash of the id
+MAX_RATED = 20_000  # ratings that a fit uses at most, drawn by a hash of the id
 _STEM = 5  # bytes
 _LETTERS = (ascii_letters + digits).encode() + bytes(range(128, 256))
 
@@ -56,8 +56,8 @@ def _logistic(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -35, 35)))
 
 
-def fit_grades(texts: list[np.ndarray], grades: np.ndarray, epochs: int = 6, batch: int = 64,
-               step: float = 0.05, decay: float = 1e-5) -> GradeModel:
+def fit_grades(texts: list[np.ndarray], grades: np.ndarray, epochs: int = 8, batch: int = 256,
+               step: float = 0.1, decay: float = 1e-5) -> GradeModel:
     """Maximum likelihood by mini-batches with a step size per weight (AdaGrad).
 
     ``texts`` holds the features of each text, ``grades`` integers from 0.
@@ -78,7 +78,7 @@ def fit_grades(texts: list[np.ndarray], grades: np.ndarray, epochs: int = 6, bat
             below, upto = (_logistic(limits[grades[rows] + k] - score) for k in (0, 1))
             below[grades[rows] == 0], upto[grades[rows] == top] = 0, 1
             slope = np.bincount(found, (1 - below - upto)[owner], FEATURES)  # of the loss, by weight
-            used = np.unique(found)
+            used = np.flatnonzero(slope)
             change = slope[used] / len(rows) + decay * weights[used]
             squares[used] += change**2
             weights[used] -= step * change / np.sqrt(squares[used])
