@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabkit.sources.schemas import SOIL, TERRAIN, WILDERNESS
@@ -22,18 +22,29 @@ def col(c: str | Column) -> Column:
 
 # ---------------------------------------------------------------- text keys
 
+def strip(c: str | Column) -> Column:
+    """Text without leading and trailing white space of any kind (spaces, tabs, line breaks)."""
+    return F.regexp_replace(col(c), r"^\s+|\s+\z", "")
+
+
 def normalize_tile(c: str | Column) -> Column:
     """Map-tile code with surrounding spaces removed, upper-cased; null stays null."""
     return F.upper(F.trim(col(c)))
 
 
 def normalize_crew(c: str | Column) -> Column:
-    """Crew code with surrounding spaces removed, lower-cased; null stays null."""
-    return F.lower(F.trim(col(c)))
+    """Crew code without surrounding white space, lower-cased; null stays null."""
+    return F.lower(strip(c))
 
 
 # ---------------------------------------------------------------- hashing
 
+def row_digest(df: DataFrame) -> Column:
+    """SHA-256 of all values of a row, nulls marked and instants taken as such, whatever the session's time zone."""
+    parts = [F.unix_micros(c) if kind == "timestamp" else F.col(c) for c, kind in df.dtypes]
+    return F.unhex(F.sha2(F.concat_ws("\u0001", *(F.coalesce(p.cast("string"), F.lit("\u0002")) for p in parts)), 256))
+
+
 def hash_value(key: str | Column, seed: int | str) -> Column:
     """Unsigned 32-bit value of the first 8 hex digits of md5('<seed>:<key>').
 

@@ -84,7 +84,7 @@ def late_observations(raw: DataFrame, batches: DataFrame, slack_seconds: int = 8
 def tile_spellings(raw: DataFrame) -> DataFrame:
     """Raw tile texts per normalised tile, with row counts and rows already canonical."""
     per_text = raw.where(F.col("tile").isNotNull()).groupBy("tile").agg(F.count(F.lit(1)).alias("_c"))
-    norm = X.normalize_tile("tile")
+    norm = F.upper(X.strip("tile"))
     return per_text.groupBy(norm.alias("norm")).agg(
         F.count(F.lit(1)).cast("int").alias("spellings"),
         F.sum("_c").cast("bigint").alias("rows"),

@@ -105,7 +105,7 @@ def clean_manifests(batches: DataFrame) -> DataFrame:
     lag = X.whole_days_between("received_at", "survey_date")
     return latest.select(
         "batch_id",
-        X.normalize_tile("tile").alias("tile"),
+        F.upper(X.strip("tile")).alias("tile"),
         X.normalize_crew("crew_code").alias("crew_code"),
         "survey_date", "received_at", "source_file", "declared_rows",
         lag.alias("lag_days"),
@@ -136,34 +136,34 @@ QUALITY_ISSUES = ["exact_repeat", "null_label", "bad_label", "no_elevation", "nu
 def quality_counts(raw: DataFrame) -> DataFrame:
     """Rows failing each validation rule (repeats included), plus the exact-repeat count.
 
-    Rows are first grouped on all columns (copies collapse, map-side where
-    possible) with their multiplicity; every rule depends only on the row, so
-    each rule count is a multiplicity-weighted sum in one global aggregate,
-    and the repeat count is total rows minus distinct rows.
+    The rules are counted in one scan. Repeats are all rows less the distinct
+    row digests, so only digests are shuffled, not the wide rows.
     """
     rules = X.issue_rules()
     names = [n for n in QUALITY_ISSUES if n != "exact_repeat"]
-    grouped = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_n"))
-    totals = grouped.agg(
-        F.sum("_n").alias("total"),
-        F.count(F.lit(1)).alias("distinct_rows"),
-        *[F.sum(F.when(rules[n], F.col("_n")).otherwise(0)).alias(n) for n in names],
-    )
-    stacked = totals.select(F.explode(F.array(
-        F.struct(F.lit("exact_repeat").alias("issue"),
-                 F.coalesce(F.col("total") - F.col("distinct_rows"), F.lit(0)).alias("rows")),
-        *[F.struct(F.lit(n).alias("issue"), F.coalesce(F.col(n), F.lit(0)).alias("rows"))
-          for n in names],
+    totals = raw.agg(F.count(F.lit(1)).alias("total"), *[F.count_if(rules[n]).alias(n) for n in names])
+    distinct = raw.select(X.row_digest(raw).alias("digest")).distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
+    stacked = totals.crossJoin(distinct).select(F.explode(F.array(  # one row each
+        F.struct(F.lit("exact_repeat").alias("issue"), (F.col("total") - F.col("distinct_rows")).alias("rows")),
+        *[F.struct(F.lit(n).alias("issue"), F.col(n).alias("rows")) for n in names],
     )).alias("r"))
     return stacked.select("r.issue", F.col("r.rows").cast("bigint").alias("rows"))
 
 
 def issue_rows(raw: DataFrame) -> DataFrame:
-    """Quarantine rows for the quality report: each raw row with every issue it has."""
+    """Quarantine rows for the quality report: each raw row with every validation issue it has.
+
+    Each further copy of a repeated row has a row of its own with the issue ``exact_repeat``.
+    """
     rules = X.issue_rules()
     names = [n for n in QUALITY_ISSUES if n != "exact_repeat"]
     flagged = raw.withColumn(
         "issues",
         F.filter(F.array(*[F.when(rules[n], F.lit(n)) for n in names]), lambda x: x.isNotNull()),
     )
-    return flagged.where(F.size("issues") > 0)
+    digests = raw.withColumn("_digest", X.row_digest(raw))
+    repeated = digests.groupBy("_digest").agg(F.count(F.lit(1)).alias("_copies")).where("_copies > 1")
+    one_each = digests.join(repeated, "_digest").dropDuplicates(["_digest"])
+    copies = one_each.withColumn("_copy", F.explode(F.sequence(F.lit(2), F.col("_copies")))).select(
+        *raw.columns, F.array(F.lit("exact_repeat")).alias("issues"))
+    return flagged.where(F.size("issues") > 0).unionByName(copies)

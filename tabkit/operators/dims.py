@@ -1,45 +1,14 @@
-"""Helpers for small dimension tables (code lists).
-
-Code lists are joined to large tables as broadcast sides, and report grids
-(every area with every class, say) are products of two code lists. Both are
-only safe for tables of bounded size, so the size is checked first.
-"""
+"""Report grids over code lists."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Largest code list that is broadcast or used in a report grid.
-MAX_DIM_ROWS = 100_000
-
-
-def checked_small(df: DataFrame, max_rows: int = MAX_DIM_ROWS) -> DataFrame:
-    """Broadcast-hinted ``df`` after checking it holds at most ``max_rows`` rows.
-
-    Beyond the bound the table is returned without the hint, so Spark plans a
-    shuffle join (or a runtime broadcast when AQE measures it small).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
 
 
-def grid(left: DataFrame, right: DataFrame, max_rows: int = MAX_DIM_ROWS,
-         check: bool = True) -> DataFrame:
-    """Every row of ``left`` with every row of ``right`` (a report grid of two code lists).
+def grid(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Every row of ``left`` with every row of ``right``: the cells of a report over two code lists.
 
-    Both sides must be small: with ``check`` a side over ``max_rows`` rows is
-    refused. Callers pass ``check=False`` only for sides bounded by
-    construction (class codes of a fixed label domain, calendar years), where
-    counting would recompute the upstream plan for nothing.
+    The report itself has this many rows, so the product is as large as the
+    result. Spark picks the side to broadcast by its size.
     """
-    if check:
-        for side in (left, right):
-            if side.limit(max_rows + 1).count() > max_rows:
-                raise ValueError("grid sides must be small code lists")
-    return left.crossJoin(F.broadcast(right))
-
-
-def values_list(df: DataFrame, column: str, name: str) -> DataFrame:
-    """Distinct non-null values of one column as a one-column table."""
-    return df.select(F.col(column).alias(name)).where(F.col(name).isNotNull()).distinct()
+    return left.crossJoin(right)

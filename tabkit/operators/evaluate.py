@@ -38,7 +38,7 @@ def confusion_matrix(counts: DataFrame, classes: DataFrame | None = None) -> Dat
     """
     codes = class_codes(counts, classes)
     g = grid(codes.select(F.col("code").alias("actual")),
-             codes.select(F.col("code").alias("predicted")), check=False)
+             codes.select(F.col("code").alias("predicted")))
     return (g.join(counts, ["actual", "predicted"], "left").fillna(0, ["rows"])
             .select(F.col("actual").cast("int"), F.col("predicted").cast("int"),
                     F.col("rows").cast("bigint")))

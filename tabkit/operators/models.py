@@ -33,10 +33,13 @@ def label_indexer(label_col: str = "cover_type") -> StringIndexer:
 
 def logistic(features_col: str, reg_param: float = 0.0, elastic_net: float = 0.0,
              max_iter: int = 500) -> LogisticRegression:
-    """Softmax model with intercept, no internal standardisation of the penalty."""
+    """Softmax model with intercept, no internal standardisation of the penalty.
+
+    Fits without a penalty go on to a tighter tolerance, as their optimum is flat.
+    """
     return LogisticRegression(featuresCol=features_col, labelCol=LABEL, family="multinomial",
                               maxIter=max_iter, regParam=reg_param, elasticNetParam=elastic_net,
-                              standardization=False, fitIntercept=True, tol=1e-6)
+                              standardization=False, fitIntercept=True, tol=1e-6 if reg_param > 0 else 1e-10)
 
 
 @dataclass

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabkit.functions import expressions as X
-from tabkit.operators.dims import checked_small, grid
+from tabkit.operators.dims import grid
 from tabkit.sources.schemas import TERRAIN
 
 # Histogram bin widths of the terrain columns (metres, degrees, shade index).
@@ -48,7 +48,7 @@ def class_distribution(cells: DataFrame, classes: DataFrame, label: str = "cover
     # Total over every counted cell, including codes missing from the list,
     # as a scalar subquery (one value, evaluated once).
     total = counts.agg(F.sum("cells")).scalar()
-    base = checked_small(classes).join(counts, "cover_code", "left").fillna(0, ["cells"])
+    base = classes.join(counts, "cover_code", "left").fillna(0, ["cells"])
     return base.select(
         "cover_code", "cover_name", F.col("cells").cast("bigint").alias("cells"),
         _share(F.col("cells"), F.coalesce(total, F.lit(0))).alias("share"),
@@ -62,8 +62,7 @@ def class_trend_by_year(cells: DataFrame, classes: DataFrame) -> DataFrame:
                            F.col("cover_type").alias("cover_code")).agg(F.count(F.lit(1)).alias("cells"))
     years = counts.select("year").distinct()
     year_totals = counts.groupBy("year").agg(F.sum("cells").alias("_total"))
-    # Years are bounded by the survey period; only the code list is checked.
-    g = grid(years, checked_small(classes.select("cover_code")), check=False)
+    g = grid(years, classes.select("cover_code"))
     out = (g.join(counts, ["year", "cover_code"], "left").fillna(0, ["cells"])
            .join(year_totals, "year"))
     return out.select(
@@ -115,17 +114,18 @@ def pairwise_correlation(cells: DataFrame, columns: Sequence[str] = TERRAIN,
     """Pearson correlation of every column pair (a before b) within each class.
 
     Null when a column is constant within the class or the class has fewer
-    than two rows.
+    than two rows. The columns hold no nulls in valid cells.
     """
     pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i + 1:]]
     wide = cells.groupBy(label).agg(
-        *[F.corr(F.col(a).cast("double"), F.col(b).cast("double")).alias(f"_{i}")
+        *[F.stddev_pop(c).alias(f"_dev_{c}") for c in columns],
+        *[F.covar_pop(F.col(a).cast("double"), F.col(b).cast("double")).alias(f"_{i}")
           for i, (a, b) in enumerate(pairs)])
     items = []
     for i, (a, b) in enumerate(pairs):
-        v = F.col(f"_{i}")
+        v = F.col(f"_{i}") / F.nullif(F.col(f"_dev_{a}") * F.col(f"_dev_{b}"), F.lit(0.0))
         items.append(F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"),
-                              F.when(F.isnan(v), None).otherwise(v).alias("corr")))
+                              F.when(v.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), v))).alias("corr")))
     return _long(wide, [label], items)
 
 
@@ -189,11 +189,13 @@ def wilderness_class_crosstab(cells: DataFrame, areas: DataFrame, classes: DataF
     counts = cells.groupBy(F.col("wilderness_area").alias("area_no"),
                            F.col("cover_type").alias("cover_code")).agg(F.count(F.lit(1)).alias("cells"))
     g = grid(areas.select("area_no", "area_name"), classes.select("cover_code", "cover_name"))
-    full = g.join(counts, ["area_no", "cover_code"], "left").fillna(0, ["cells"])
-    area_total = F.sum("cells").over(Window.partitionBy("area_no"))
+    # Totals include classes that the code list doesn't name.
+    totals = counts.groupBy("area_no").agg(F.sum("cells").alias("_total"))
+    full = (g.join(counts, ["area_no", "cover_code"], "left").fillna(0, ["cells"])
+            .join(totals, "area_no", "left").fillna(0, ["_total"]))
     return full.select("area_no", "area_name", "cover_code", "cover_name",
                        F.col("cells").cast("bigint"),
-                       _share(F.col("cells"), area_total).alias("share_of_area"))
+                       _share(F.col("cells"), F.col("_total")).alias("share_of_area"))
 
 
 def zone_class_mix(cells: DataFrame, soil_types: DataFrame, zones: DataFrame,
@@ -201,7 +203,7 @@ def zone_class_mix(cells: DataFrame, soil_types: DataFrame, zones: DataFrame,
     """Cells per (climatic zone, class); the zone is the first digit of the soil's land-unit code."""
     soil_zone = soil_types.select(F.col("soil_no").alias("soil_type"),
                                   F.substring("elu_code", 1, 1).cast("int").alias("zone_digit"))
-    counts = (cells.join(checked_small(soil_zone), "soil_type", "inner")
+    counts = (cells.join(soil_zone, "soil_type", "inner")
               .groupBy("zone_digit", F.col("cover_type").alias("cover_code"))
               .agg(F.count(F.lit(1)).alias("cells")))
     g = grid(zones.select("zone_digit", "zone_name"), classes.select("cover_code"))

@@ -25,11 +25,15 @@ def upsert_clean_cells(raw_increment: DataFrame, table_path: str,
                        quarantine_path: str | None = None) -> DataFrame:
     """Apply a raw increment to the clean cell table at ``table_path``; returns the new table.
 
-    Invalid rows are appended with their reasons to ``quarantine_path``.
+    Invalid rows go with their reasons to the versioned table at
+    ``quarantine_path``; those that it holds already are not added again.
     """
     spark = raw_increment.sparkSession
     if quarantine_path:
-        clean.quarantine(raw_increment).write.mode("append").parquet(quarantine_path)
+        rejected, held = clean.quarantine(raw_increment), versioned.read_latest(spark, quarantine_path)
+        if held is not None:
+            rejected = held.unionByName(rejected.exceptAll(held.select(*rejected.columns)))
+        versioned.commit(rejected, quarantine_path)
     merged = merge_clean_cells(versioned.read_latest(spark, table_path), raw_increment)
     return versioned.commit(merged, table_path)
 

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabkit.operators import evaluate as E
-from tabkit.operators.dims import checked_small
 from tabkit.plans.common import EVALUATED_SQL, code_list, evaluated, with_ctes
 
 CLASS_COLUMNS = [1, 2, 3, 4, 5, 6, 7]
@@ -39,7 +38,7 @@ def confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
 def confusion_wide(spark: SparkSession, folder: str) -> DataFrame:
     """Confusion counts with one row per actual class code and one column per predicted class."""
     classes = code_list(spark, folder, "cover_classes")
-    return E.confusion_wide(_matrix(spark, folder), CLASS_COLUMNS, checked_small(classes))
+    return E.confusion_wide(_matrix(spark, folder), CLASS_COLUMNS, classes)
 
 
 def precision_recall_by_class(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,7 +59,7 @@ def f1_by_wilderness(spark: SparkSession, folder: str) -> DataFrame:
     counts = E.confusion_counts(evaluated(spark, folder), by=["wilderness_area"])
     per_area = E.weighted_f1_by_group(counts, "wilderness_area") \
         .withColumnRenamed("wilderness_area", "area_no")
-    areas = checked_small(code_list(spark, folder, "wilderness_areas"))
+    areas = code_list(spark, folder, "wilderness_areas")
     out = areas.join(per_area, "area_no", "left")
     return out.select("area_no", "area_name",
                       F.coalesce(F.col("evaluated"), F.lit(0)).cast("bigint").alias("evaluated"),

@@ -39,11 +39,11 @@ from tabkit.operators import clean
 from tabkit.operators import evaluate as E
 from tabkit.operators import features as FT
 from tabkit.operators import models as M
-from tabkit.operators.dims import checked_small
 from tabkit.plans import modeling as MD
 from tabkit.plans.common import code_list, current
 from tabkit.session import fresh_dir, work_dir
 from tabkit.sources.csv import read_cover_csv, read_with_header, write_single_csv
+from tabkit.sources.tables import table_path, table_state
 
 SCORECARD_SCHEMA = "feature_set string, measure string, value double"
 CONFUSION_SCHEMA = "feature_set string, side string, actual int, predicted int, rows bigint"
@@ -173,8 +173,9 @@ def is_committed(spark: SparkSession, output: str) -> bool:
 
 
 def job_output(spark: SparkSession, source: str, seed: int = MD.SEED) -> str:
-    """Deterministic output folder of the job for (source, seed) in the work area."""
-    key = hashlib.sha1(f"{os.path.abspath(source) if '://' not in source else source}|{seed}"
+    """Output folder of the job in the work area for the cells of ``source`` as they are now, and the seed."""
+    state = table_state(spark, table_path(source, "cover_cells"))
+    key = hashlib.sha1(f"{os.path.abspath(source) if '://' not in source else source}|{state}|{seed}"
                        .encode()).hexdigest()[:16]
     return _p(work_dir(spark), "cover-model", key)
 
@@ -303,7 +304,7 @@ def score_cells(cells: DataFrame, scoring: PipelineModel, labels: list[int],
     with_probs = M.with_class_probabilities(scored, labels)
     out = with_probs.select("cell_id", "predicted_type",
                             F.element_at("probabilities", F.col("predicted_type")).alias("probability"))
-    names = checked_small(classes.select(F.col("cover_code").alias("predicted_type"), "cover_name"))
+    names = classes.select(F.col("cover_code").alias("predicted_type"), "cover_name")
     return out.join(names, "predicted_type", "left").select(
         "cell_id", "predicted_type", "probability", "cover_name")
 

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from tabkit.functions import expressions as X
 from tabkit.operators import profile, split
-from tabkit.operators.dims import checked_small
 from tabkit.plans import preprocessing
 from tabkit.plans.common import code_list, current
 from tabkit.session import fresh_dir
@@ -26,10 +25,10 @@ from tabkit.sources.schemas import TERRAIN
 def named_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Current cells with class, wilderness-area and soil names and derived columns."""
     cells = current(spark, folder)
-    classes = checked_small(code_list(spark, folder, "cover_classes").withColumnRenamed("cover_code", "cover_type"))
-    areas = checked_small(code_list(spark, folder, "wilderness_areas").withColumnRenamed("area_no", "wilderness_area"))
-    soils = checked_small(code_list(spark, folder, "soil_types").select(
-        F.col("soil_no").alias("soil_type"), "elu_code", "soil_desc"))
+    classes = code_list(spark, folder, "cover_classes").withColumnRenamed("cover_code", "cover_type")
+    areas = code_list(spark, folder, "wilderness_areas").withColumnRenamed("area_no", "wilderness_area")
+    soils = code_list(spark, folder, "soil_types").select(
+        F.col("soil_no").alias("soil_type"), "elu_code", "soil_desc")
     cos_a, sin_a = X.cyclic("aspect")
     return (cells.join(classes, "cover_type", "left").join(areas, "wilderness_area", "left")
             .join(soils, "soil_type", "left")

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tabkit.functions import expressions as X
 from tabkit.operators import profile, split
-from tabkit.operators.dims import checked_small
 from tabkit.plans.common import (BUCKET_SQL, CURRENT_CELLS_SQL, _level, code_list, current,
                                  labelled_current, raw_cells, with_ctes)
 from tabkit.session import fresh_dir
@@ -24,7 +23,7 @@ from tabkit.sources.schemas import SOIL, TERRAIN, WILDERNESS
 
 def lookup_class_names(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw row with the class name of its code (null for unknown or missing codes)."""
-    classes = checked_small(code_list(spark, folder, "cover_classes"))
+    classes = code_list(spark, folder, "cover_classes")
     raw = raw_cells(spark, folder).select("cell_id", "observed_at", "cover_type")
     return raw.join(classes, raw.cover_type == classes.cover_code, "left").select(
         "cell_id", "observed_at", "cover_type", "cover_name")
@@ -32,7 +31,7 @@ def lookup_class_names(spark: SparkSession, folder: str) -> DataFrame:
 
 def wilderness_undummy(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw row's wilderness area number and name from its four dummy columns."""
-    areas = checked_small(code_list(spark, folder, "wilderness_areas"))
+    areas = code_list(spark, folder, "wilderness_areas")
     raw = raw_cells(spark, folder).select("cell_id", "observed_at",
                                           X.wilderness_level().alias("area_no"))
     return raw.join(areas, "area_no", "left").select(
@@ -41,7 +40,7 @@ def wilderness_undummy(spark: SparkSession, folder: str) -> DataFrame:
 
 def soil_undummy(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw row's soil number and land-unit code from its forty dummy columns."""
-    soils = checked_small(code_list(spark, folder, "soil_types").select("soil_no", "elu_code"))
+    soils = code_list(spark, folder, "soil_types").select("soil_no", "elu_code")
     raw = raw_cells(spark, folder).select("cell_id", "observed_at", X.soil_level().alias("soil_no"))
     return raw.join(soils, "soil_no", "left").select(
         "cell_id", "observed_at", "soil_no", "elu_code", F.col("soil_no").isNull().alias("flagged"))
@@ -50,9 +49,9 @@ def soil_undummy(spark: SparkSession, folder: str) -> DataFrame:
 def soil_zone_decode(spark: SparkSession, folder: str) -> DataFrame:
     """Climatic and geologic zone of each soil type from the digits of its land-unit code."""
     soils = code_list(spark, folder, "soil_types")
-    clim = checked_small(code_list(spark, folder, "climatic_zones")).select(
+    clim = code_list(spark, folder, "climatic_zones").select(
         F.col("zone_digit").alias("climatic_digit"), F.col("zone_name").alias("climatic_zone"))
-    geo = checked_small(code_list(spark, folder, "geologic_zones")).select(
+    geo = code_list(spark, folder, "geologic_zones").select(
         F.col("zone_digit").alias("geologic_digit"), F.col("zone_name").alias("geologic_zone"))
     digits = soils.select("soil_no", "elu_code",
                           F.substring("elu_code", 1, 1).cast("int").alias("climatic_digit"),

@@ -16,7 +16,7 @@ from tabkit.sources import lines as L
 from tabkit.sources.schemas import RAW_FIELDS, SOIL, TERRAIN, WILDERNESS
 from tabkit.sources.tables import read_table
 
-DEFAULT_AS_OF = "2025-06-30 00:00:00"
+DEFAULT_AS_OF = "2025-06-30 00:00:00+00:00"
 
 
 def _sub(base: str, name: str) -> str:
@@ -57,14 +57,17 @@ def cells_as_of(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) ->
 def cover_csv_ingest(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Parse raw batch-file lines into typed rows; bad lines go to quarantine.
 
-    Typed rows are appended to ``<target>/rows``, rejected lines to
-    ``<target>/quarantine``.
+    Typed rows are written to ``<target>/rows``, rejected lines to
+    ``<target>/quarantine``, each in a folder per source file, so that reading
+    a file again replaces its rows.
     """
     target = target or fresh_dir(spark, "csv-ingest")
     classified = L.classify_lines(read_table(spark, folder, "cover_lines"))
-    L.rejected_lines(classified).write.mode("append").parquet(_sub(target, "quarantine"))
-    L.typed_rows(classified).write.mode("append").parquet(_sub(target, "rows"))
-    return spark.read.parquet(_sub(target, "rows"))
+    typed = L.typed_rows(classified)
+    for rows, name in ((L.rejected_lines(classified), "quarantine"), (typed, "rows")):
+        (rows.repartition("source_file").write.partitionBy("source_file").mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").parquet(_sub(target, name)))
+    return spark.read.schema(typed.schema).parquet(_sub(target, "rows")).select(*typed.columns)
 
 
 def ingest_rejects_by_file(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -93,7 +96,7 @@ COVER_CLEAN_TABLE_SQL = CURRENT_CELLS_SQL
 CELLS_AS_OF_SQL = CURRENT_CELLS_SQL.replace(
     "FROM cover_cells WHERE",
     "FROM cover_cells WHERE batch_id IN (SELECT batch_id FROM survey_batches "
-    f"WHERE received_at <= TIMESTAMPTZ '{DEFAULT_AS_OF}+00') AND")
+    f"WHERE received_at <= TIMESTAMPTZ '{DEFAULT_AS_OF}') AND")
 
 _OTHER_TERRAIN = [c for c in TERRAIN if c != "elevation"]
 

@@ -26,7 +26,9 @@ def _data(path: str, version: int) -> str:
 def latest_version(spark: SparkSession, path: str) -> int | None:
     try:
         row = spark.read.parquet(_log(path)).agg(F.max("version")).first()
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return None if row is None or row[0] is None else int(row[0])
 
@@ -45,8 +47,3 @@ def commit(df: DataFrame, path: str) -> DataFrame:
     df.write.mode("overwrite").parquet(target)
     spark.createDataFrame([(v,)], "version int").write.mode("append").parquet(_log(path))
     return spark.read.parquet(target)
-
-
-def write_once(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Plain Parquet write that fails when the target exists unless ``mode`` says otherwise."""
-    df.write.mode(mode).parquet(path)
