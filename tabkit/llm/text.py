@@ -92,6 +92,7 @@ def map_rows(df: DataFrame, function: Callable[..., Iterator[tuple]], schema: st
              finish: Callable[[], Iterator[tuple]] = lambda: iter(())) -> DataFrame:
     """Apply ``function(*row)``, which yields result tuples, to every row in Arrow batches.
 
+    Arrays of integers come as NumPy arrays, other values as Python objects.
     ``finish()`` yields what is left at the end of a partition.
     """
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
@@ -109,6 +110,8 @@ def map_rows(df: DataFrame, function: Callable[..., Iterator[tuple]], schema: st
             yield as_batch(rows)
 
     def column_values(column: pa.Array) -> Iterator:
+        if pa.types.is_list(column.type) and pa.types.is_integer(column.type.value_type):
+            return (value.values.to_numpy() if value.is_valid else None for value in column)
         return (value.as_py() for value in column)
 
     def as_batch(rows: list[tuple]) -> pa.RecordBatch:
