@@ -98,10 +98,12 @@ def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFr
         if similarity(text, other) >= least:
             yield a, b
 
-    linked = map_rows(
-        pairs.join(known.select(F.col("doc_id").alias("a"), F.col("text")), "a")
-        .join(known.select(F.col("doc_id").alias("b"), F.col("text").alias("other")), "b")
-        .select("a", "b", "text", "other"), compare, "a bigint, b bigint")
+    # Both joins read the texts by doc_id, so Spark shuffles them once.
+    pairs = saved(pairs)
+    first = known.join(pairs.withColumnRenamed("a", "doc_id"), "doc_id").withColumnRenamed("doc_id", "a")
+    second = (known.join(pairs.select(F.col("b").alias("doc_id")).distinct(), "doc_id")
+              .select(F.col("doc_id").alias("b"), F.col("text").alias("other")))
+    linked = map_rows(first.join(second, "b").select("a", "b", "text", "other"), compare, "a bigint, b bigint")
     roots = connected_components(linked)
     classes = (copies.select("digest", "first_id").join(roots, F.col("first_id") == F.col("node"), "left")
                .select("digest", F.coalesce("root", "first_id").alias("class_id")))
