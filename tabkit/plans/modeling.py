@@ -15,7 +15,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import StringIndexerModel
 from pyspark.ml.functions import vector_to_array
@@ -27,7 +26,7 @@ from tabkit.operators import evaluate as E
 from tabkit.operators import features as FT
 from tabkit.operators import models as M
 from tabkit.plans.common import labelled_current
-from tabkit.session import fresh_dir
+from tabkit.session import checkpoint_dir, fresh_dir
 
 SEED = 200
 PCA_K = 10
@@ -127,20 +126,18 @@ def fit_run(spark: SparkSession, folder: str, feature_sets=tuple(FT.FEATURE_SETS
             max_iter: int = MAX_ITER, prepared: Prepared | None = None) -> ModelRun:
     """Fit preprocessing and the requested models on the training part.
 
-    The training vectors are persisted once (memory, spilling to disk) and
-    shared by all fits; each fit is timed alone.
+    The training vectors are checkpointed once and shared by all fits, so that
+    the many small jobs of a fit don't carry the plan that made the vectors;
+    each fit is timed alone.
     """
     prepared = prepared or prepare(spark, folder, seed)
     indexer = M.label_indexer().fit(prepared.train)
     prep = fit_preprocessing(prepared.train)
     run = ModelRun(prepared, indexer, prep)
-    train_x = run.vectors(prepared.train).persist(StorageLevel.MEMORY_AND_DISK)
-    train_x.count()
-    try:
-        for fs in feature_sets:
-            run.fits[fs] = M.fit_timed(M.logistic(fs, max_iter=max_iter), train_x)
-    finally:
-        train_x.unpersist()
+    checkpoint_dir(spark)
+    train_x = run.vectors(prepared.train).checkpoint()
+    for fs in feature_sets:
+        run.fits[fs] = M.fit_timed(M.logistic(fs, max_iter=max_iter), train_x)
     return run
 
 
