@@ -15,7 +15,7 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabkit.llm.components import connected_components
@@ -23,6 +23,7 @@ from tabkit.llm.text import map_rows, mix, saved, shingles
 
 BANDS, ROWS = 24, 6
 SIMILARITY = 0.8
+ATTEMPTS = 2  # rounds of comparisons; each but the first takes buckets whose members are not yet in one class
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -70,6 +71,33 @@ def similarity(a: str, b: str) -> float:
     return common / max(1, len(x) + len(y) - common)
 
 
+def _with_ends(buckets: DataFrame, order: Column, group: str = "first_id") -> DataFrame:
+    """Distinct pairs (a, b), a < b, of each member of a band's bucket with the bucket's first and last by ``order``.
+
+    Members with the same ``group`` are not paired.
+    """
+    member = F.struct(order.alias("place"), F.col("first_id").alias("id"), F.col(group).alias("group"))
+    members = buckets.select("band", member.alias("m"))
+    ends = (members.groupBy("band").agg(F.min("m").alias("low"), F.max("m").alias("high"))
+            .where("low.id <> high.id"))
+    return (members.join(ends, "band").select("m", F.explode(F.array("low", "high")).alias("end"))
+            .where("m.group <> end.group")
+            .select(F.least("m.id", "end.id").alias("a"), F.greatest("m.id", "end.id").alias("b")).distinct())
+
+
+def _similar_pairs(texts: DataFrame, pairs: DataFrame, least: float) -> DataFrame:
+    """The rows (a, b) of ``pairs`` whose texts have a similarity of ``least`` or more."""
+    def compare(a: int, b: int, text: str, other: str) -> Iterator[tuple]:
+        if similarity(text, other) >= least:
+            yield a, b
+
+    # Both joins read the texts by doc_id, so Spark shuffles them once.
+    first = texts.join(pairs.withColumnRenamed("a", "doc_id"), "doc_id").withColumnRenamed("doc_id", "a")
+    second = (texts.join(pairs.select(F.col("b").alias("doc_id")).distinct(), "doc_id")
+              .select(F.col("doc_id").alias("b"), F.col("text").alias("other")))
+    return map_rows(first.join(second, "b").select("a", "b", "text", "other"), compare, "a bigint, b bigint")
+
+
 def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """(doc_id, class_id) for each document; class_id is the smallest doc_id of its class.
 
@@ -86,25 +114,19 @@ def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFr
     prints = saved(map_rows(known, row, "doc_id bigint, digest binary, bands array<bigint>"))
     copies = prints.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.min("bands").alias("bands"))
     buckets = copies.select("first_id", F.explode("bands").alias("band"))
-    # The two ends of a band stand for it: every member is compared with both.
-    ends = (buckets.groupBy("band").agg(F.min("first_id").alias("low"), F.max("first_id").alias("high"))
-            .where("low < high"))
-    pairs = (buckets.join(ends, "band")
-             .select(F.explode(F.array(F.struct(F.col("low").alias("a"), F.col("first_id").alias("b")),
-                                       F.struct(F.col("first_id").alias("a"), F.col("high").alias("b")))).alias("p"))
-             .select("p.*").where("a < b").distinct())
-
-    def compare(a: int, b: int, text: str, other: str) -> Iterator[tuple]:
-        if similarity(text, other) >= least:
-            yield a, b
-
-    # Both joins read the texts by doc_id, so Spark shuffles them once.
-    pairs = saved(pairs)
-    first = known.join(pairs.withColumnRenamed("a", "doc_id"), "doc_id").withColumnRenamed("doc_id", "a")
-    second = (known.join(pairs.select(F.col("b").alias("doc_id")).distinct(), "doc_id")
-              .select(F.col("doc_id").alias("b"), F.col("text").alias("other")))
-    linked = map_rows(first.join(second, "b").select("a", "b", "text", "other"), compare, "a bigint, b bigint")
-    roots = connected_components(linked)
+    pairs = saved(_with_ends(buckets, F.col("first_id")))
+    links = saved(_similar_pairs(known, pairs, least))
+    roots = connected_components(links)
+    for attempt in range(1, ATTEMPTS):
+        # Members that the ends of a bucket didn't join meet others, in an order of the bucket's own.
+        placed = buckets.join(roots.withColumnRenamed("node", "first_id"), "first_id", "left").withColumn(
+            "root", F.coalesce("root", "first_id"))
+        split = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+        apart = placed.join(split.select("band"), "band", "left_semi")
+        more = saved(_with_ends(apart, F.xxhash64("first_id", "band", F.lit(attempt)), "root").join(pairs, ["a", "b"], "left_anti"))
+        pairs = pairs.unionByName(more)
+        links = links.unionByName(saved(_similar_pairs(known, more, least)))
+        roots = connected_components(links)
     classes = (copies.select("digest", "first_id").join(roots, F.col("first_id") == F.col("node"), "left")
                .select("digest", F.coalesce("root", "first_id").alias("class_id")))
     alone = texts.where("doc_id is null or text is null").select("doc_id", F.col("doc_id").alias("class_id"))
