@@ -31,6 +31,8 @@ from tabkit.session import checkpoint_dir, fresh_dir
 SEED = 200
 PCA_K = 10
 MAX_ITER = 500
+# Vectors per partition when one fit runs at a time: enough work to outweigh the cost of a task.
+SINGLE_FIT_BYTES = 8 * 1024 * 1024
 
 
 @dataclass
@@ -136,6 +138,7 @@ def fit_run(spark: SparkSession, folder: str, feature_sets=tuple(FT.FEATURE_SETS
     run = ModelRun(prepared, indexer, prep)
     checkpoint_dir(spark)
     train_x = run.vectors(prepared.train).checkpoint()
+    train_x = M.sized_for_fits(train_x, train_x.count(), len(FT.MODEL_FEATURES), SINGLE_FIT_BYTES)
     for fs in feature_sets:
         run.fits[fs] = M.fit_timed(M.logistic(fs, max_iter=max_iter), train_x)
     return run
