@@ -102,7 +102,9 @@ def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFr
     """(doc_id, class_id) for each document; class_id is the smallest doc_id of its class.
 
     Documents are in one class if a chain of pairs with a similarity of
-    ``least`` or more, or of equal texts, joins them. Equal texts (empty ones
+    ``least`` or more, or of equal texts, joins them. In a crowd of related
+    texts, a pair can be missed if both are unlike the texts that stand for
+    their common buckets. Equal texts (empty ones
     too) are compared once. A null text or a null id makes a class of its
     own. Repeated rows give repeated results. Only doc_id and text are read.
     """

@@ -72,6 +72,27 @@ def test_near_duplicates_share_a_class(spark):
     assert near_duplicate_classes(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_crowd_of_variants_joins_only_what_brute_force_joins(spark):
+    base, texts = words(120, 7), []
+    for n in range(150):  # variants of one made-up text, some near each other, some not
+        text = base.copy()
+        random.seed(n)
+        for k in random.sample(range(120), random.randint(1, 6)):
+            text[k] = f"v{n}-{k}"
+        texts.append(" ".join(text))
+    root = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if root[a] != root[b] and similarity(texts[a], texts[b]) >= 0.8:
+                low, high = sorted((root[a], root[b]))
+                root = [low if r == high else r for r in root]
+    assert 1 < len(set(root)) < len(texts)
+    found = near_duplicate_classes(spark.createDataFrame([(n, t, "en", "a", n) for n, t in enumerate(texts)], DOCS))
+    classes = {r.doc_id: r.class_id for r in found.collect()}
+    assert all(root[doc_id] == root[class_id] for doc_id, class_id in classes.items())
+    assert sum(classes[n] != root[n] for n in classes) <= 2  # pairs unlike the ends of all their buckets
+
+
 def test_benchmark_passages_with_changed_words(spark):
     items = {n: words(30, 1000 + n) for n in range(20)}
     changed = items[4].copy()
