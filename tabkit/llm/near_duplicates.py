@@ -23,7 +23,7 @@ from tabkit.llm.text import map_rows, mix, saved, shingles
 
 BANDS, ROWS = 24, 6
 SIMILARITY = 0.8
-ATTEMPTS = 2  # rounds of comparisons; each but the first takes buckets whose members are not yet in one class
+ATTEMPTS = 2  # cheap rounds of comparisons; what they leave in different classes is searched completely
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -98,13 +98,56 @@ def _similar_pairs(texts: DataFrame, pairs: DataFrame, least: float) -> DataFram
     return map_rows(first.join(second, "b").select("a", "b", "text", "other"), compare, "a bigint, b bigint")
 
 
+def _split_members(buckets: DataFrame, roots: DataFrame) -> DataFrame:
+    """The rows of ``buckets`` in bands whose members are in several classes, with the root of each."""
+    placed = buckets.join(roots.withColumnRenamed("node", "first_id"), "first_id", "left").withColumn(
+        "root", F.coalesce("root", "first_id"))
+    split = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    return placed.join(split.select("band"), "band", "left_semi")
+
+
+def _pairs_across(texts: DataFrame, members: DataFrame, least: float) -> DataFrame:
+    """All pairs (a, b) of ``members`` (doc_id, root) with different roots that can have a similarity of ``least``.
+
+    Two such texts have one of their rarest shingles in common, if each lists
+    so many that the others are less than ``least`` of its set.
+    """
+    def listed(doc_id: int, root: int, text: str) -> Iterator[tuple]:
+        found = np.unique(shingles(text))
+        yield doc_id, root, len(found), found.view(np.int64)
+
+    sets = saved(map_rows(texts.join(members, "doc_id").select("doc_id", "root", "text").distinct(), listed,
+                          "doc_id bigint, root bigint, size int, shingle array<bigint>")
+                 .withColumn("key", F.xxhash64("doc_id", "shingle")))
+    rows = sets.select("key", F.explode("shingle").alias("shingle"))
+    common = rows.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    known = (rows.join(common, "shingle").groupBy("key").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("known"))
+             .join(sets.select("key", "doc_id", "root", "size"), "key"))
+    # Shingles of a single text are its rarest.
+    listing = F.col("size") - F.ceil(F.col("size") * least - 1e-9) + 1 - (F.col("size") - F.size("known"))
+    place = F.posexplode(F.slice("known", F.lit(1), F.col("listing")))
+    rare = saved(known.withColumn("listing", listing.cast("int")).where("listing > 0")
+                 .select("doc_id", "root", "size", F.size("known").alias("left"), place.alias("place", "s"))
+                 .select("doc_id", "root", "size", (F.col("left") - F.col("place")).alias("left"), "s.shingle"))
+    # Of two roots, one is not the main one of the shingle, so members of the main one needn't meet each other.
+    main = (rare.groupBy("shingle", "root").count().groupBy("shingle")
+            .agg(F.max(F.struct("count", "root")).alias("main"), F.count("*").alias("roots")).where("roots > 1"))
+    minor = rare.join(main, "shingle").where("root <> main.root").select(
+        "shingle", *(F.col(name).alias(f"other_{name}") for name in ("doc_id", "root", "size", "left")))
+    # From the rarest common shingle on, both must have enough left for the similarity.
+    possible = F.least("left", "other_left") * (1 + least) >= (F.col("size") + F.col("other_size")) * least - 1e-6
+    return (rare.join(minor, "shingle").where((F.col("root") != F.col("other_root")) & possible)
+            .select(F.least("doc_id", "other_doc_id").alias("a"), F.greatest("doc_id", "other_doc_id").alias("b")).distinct())
+
+
 def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """(doc_id, class_id) for each document; class_id is the smallest doc_id of its class.
 
     Documents are in one class if a chain of pairs with a similarity of
-    ``least`` or more, or of equal texts, joins them. In a crowd of related
-    texts, a pair can be missed if both are unlike the texts that stand for
-    their common buckets. Equal texts (empty ones
+    ``least`` or more, or of equal texts, joins them. Texts that agree in a
+    band with one of another class are compared with all that can be near
+    them; a pair in which no band agrees (at a similarity of 0.8, fewer than
+    one in a thousand) is missed if it stands alone. Equal texts (empty ones
     too) are compared once. A null text or a null id makes a class of its
     own. Repeated rows give repeated results. Only doc_id and text are read.
     """
@@ -121,14 +164,14 @@ def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFr
     roots = connected_components(links)
     for attempt in range(1, ATTEMPTS):
         # Members that the ends of a bucket didn't join meet others, in an order of the bucket's own.
-        placed = buckets.join(roots.withColumnRenamed("node", "first_id"), "first_id", "left").withColumn(
-            "root", F.coalesce("root", "first_id"))
-        split = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-        apart = placed.join(split.select("band"), "band", "left_semi")
+        apart = _split_members(buckets, roots)
         more = saved(_with_ends(apart, F.xxhash64("first_id", "band", F.lit(attempt)), "root").join(pairs, ["a", "b"], "left_anti"))
         pairs = pairs.unionByName(more)
         links = links.unionByName(saved(_similar_pairs(known, more, least)))
         roots = connected_components(links)
+    members = saved(_split_members(buckets, roots).select(F.col("first_id").alias("doc_id"), "root").distinct())
+    rest = saved(_pairs_across(known, members, least).join(pairs, ["a", "b"], "left_anti"))
+    roots = connected_components(links.unionByName(saved(_similar_pairs(known, rest, least))))
     classes = (copies.select("digest", "first_id").join(roots, F.col("first_id") == F.col("node"), "left")
                .select("digest", F.coalesce("root", "first_id").alias("class_id")))
     alone = texts.where("doc_id is null or text is null").select("doc_id", F.col("doc_id").alias("class_id"))

@@ -89,8 +89,7 @@ def test_crowd_of_variants_joins_only_what_brute_force_joins(spark):
     assert 1 < len(set(root)) < len(texts)
     found = near_duplicate_classes(spark.createDataFrame([(n, t, "en", "a", n) for n, t in enumerate(texts)], DOCS))
     classes = {r.doc_id: r.class_id for r in found.collect()}
-    assert all(root[doc_id] == root[class_id] for doc_id, class_id in classes.items())
-    assert sum(classes[n] != root[n] for n in classes) <= 2  # pairs unlike the ends of all their buckets
+    assert classes == dict(enumerate(root))
 
 
 def test_benchmark_passages_with_changed_words(spark):
