@@ -6,31 +6,52 @@ return the columns of documents; the last adds the shard of each document.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabkit.llm.decontaminate import benchmark_overlaps
 from tabkit.llm.near_duplicates import near_duplicate_classes
 from tabkit.llm.quality import judge
 from tabkit.llm.queries import SHARDS, mix_documents, table
 from tabkit.llm.sharding import assign_shards
+from tabkit.llm.text import saved
 from tabkit.session import fresh_dir
 
 
+def _content(*columns: str) -> Column:
+    """Key of a row by what it holds, which null and repeated ids have too."""
+    return F.xxhash64(*columns, *(F.isnull(name) for name in columns))
+
+
 def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return docs.join(judge(docs).where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    content = _content("text", "lang", "source")
+    failed = judge(docs.withColumn("doc_id", content)).where("not kept").select(F.col("doc_id").alias("content"))
+    return docs.withColumn("content", content).join(failed, "content", "left_anti").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each class of near-duplicates."""
-    dropped = near_duplicate_classes(docs).where("doc_id <> class_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """One document of each class of near-duplicates.
+
+    Rows with a null or repeated doc_id are compared like documents of their own.
+    """
+    keyed = docs.withColumn("key", F.col("doc_id"))
+    odd = saved(docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").select(F.col("doc_id").alias("odd_id")))
+    if not odd.isEmpty():
+        is_odd = F.col("doc_id").eqNullSafe(F.col("odd_id"))
+        once = docs.join(odd, is_odd, "left_semi").dropDuplicates(["doc_id", "text"])
+        keyed = saved(keyed.join(odd, is_odd, "left_anti").unionByName(once.withColumn("key", _content("doc_id", "text"))))
+    classes = near_duplicate_classes(keyed.select(F.col("key").alias("doc_id"), "text"))
+    dropped = classes.where("doc_id <> class_id").select(F.col("doc_id").alias("key"))
+    return keyed.join(dropped, "key", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without passages of the benchmark."""
-    leaks = benchmark_overlaps(docs, table(spark, folder, "benchmark")).select("doc_id")
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    content = _content("text")
+    leaks = benchmark_overlaps(docs.withColumn("doc_id", content), table(spark, folder, "benchmark"))
+    return docs.withColumn("content", content).join(
+        leaks.select(F.col("doc_id").alias("content")), "content", "left_anti").select(docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
