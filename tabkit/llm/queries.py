@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from tabkit.llm.quality import judge
 from tabkit.llm.repeated_passages import remove_repeats
 from tabkit.llm.shared_passages import shared_passages
 from tabkit.llm.sharding import assign_shards
+from tabkit.llm.token_alignment import align_tokens, digest_tokens, link_strengths
 from tabkit.llm.url_filter import filter_urls
 
 HOST_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -100,3 +103,15 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
 def passages_in_common(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 50 words or more that a document shares with another, small changes included."""
     return shared_passages(table(spark, folder, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece vocabulary line up in every document.
+
+    ``tokenizers`` is the folder of the two files, by default the one that TOKENIZER_DIR names.
+    """
+    files = tokenizers or os.environ["TOKENIZER_DIR"]
+    aligned = align_tokens(table(spark, folder, "documents").select("doc_id", "text"),
+                           os.path.join(files, "byte_bpe_50k.json"), os.path.join(files, "piece_bpe_32k.model"))
+    found = link_strengths(digest_tokens(aligned, "doc_id"))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
