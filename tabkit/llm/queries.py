@@ -16,7 +16,7 @@ from tabkit.llm.quality import judge
 from tabkit.llm.repeated_passages import remove_repeats
 from tabkit.llm.shared_passages import shared_passages
 from tabkit.llm.sharding import assign_shards
-from tabkit.llm.token_alignment import align_tokens, digest_tokens, link_strengths
+from tabkit.llm.token_alignment import digest_tokens, link_strengths
 from tabkit.llm.url_filter import filter_urls
 
 HOST_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -111,7 +111,7 @@ def aligned_tokens(spark: SparkSession, folder: str, tokenizers: str | None = No
     ``tokenizers`` is the folder of the two files, by default the one that TOKENIZER_DIR names.
     """
     files = tokenizers or os.environ["TOKENIZER_DIR"]
-    aligned = align_tokens(table(spark, folder, "documents").select("doc_id", "text"),
-                           os.path.join(files, "byte_bpe_50k.json"), os.path.join(files, "piece_bpe_32k.model"))
-    found = link_strengths(digest_tokens(aligned, "doc_id"))
+    digests = digest_tokens(table(spark, folder, "documents"), os.path.join(files, "byte_bpe_50k.json"),
+                            os.path.join(files, "piece_bpe_32k.model"), "doc_id")
+    found = link_strengths(digests)
     return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

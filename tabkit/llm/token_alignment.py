@@ -22,6 +22,7 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -30,7 +31,7 @@ from pyspark.sql.types import StructType
 from tabkit.session import fresh_dir
 
 PIECE_STEPS = 64  # tokens merged by one piece
-BATCH_BYTES = 1 << 22  # of text encoded and merged at a time; one longer text is a batch of its own
+BATCH_BYTES = 1 << 19  # of text encoded and merged at a time, ended by whole texts
 #: How byte-level vocabularies cut a text before merging bytes.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 TOKENS = "tokens struct<a: array<int>, b: array<int>, a_ends: array<int>, b_ends: array<int>>"
@@ -185,30 +186,34 @@ def align_tokens(docs: DataFrame, a_file: str, b_file: str, text: str = "text")
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        a, b = tokenizer(a_file), tokenizer(b_file)
-        for batch in batches:
-            texts = batch.column(0)
-            start = size = 0
-            for n in range(len(texts)):
-                size += len(texts[n].as_buffer() or b"") if texts[n].is_valid else 0
-                if size >= BATCH_BYTES or n == len(texts) - 1:
-                    part = batch.slice(start, n + 1 - start)
-                    columns = list(zip(*align(part.column(0).to_pylist(), a, b)))
-                    tokens = pa.StructArray.from_arrays(
-                        [_lists(c) for c in columns], fields=list(arrow_schema.field("tokens").type))
-                    yield pa.RecordBatch.from_arrays([*part.columns[1:], tokens], schema=arrow_schema)
-                    start, size = n + 1, 0
+        for others, aligned in _aligned(batches, a_file, b_file):
+            tokens = pa.StructArray.from_arrays([_lists(c) for c in zip(*aligned)],
+                                                fields=list(arrow_schema.field("tokens").type))
+            yield pa.RecordBatch.from_arrays([*others, tokens], schema=arrow_schema)
 
     return rows.mapInArrow(run, schema)
 
 
+def _aligned(batches: Iterator[pa.RecordBatch], a_file: str,
+             b_file: str) -> Iterator[tuple[list[pa.Array], list[tuple[np.ndarray, ...]]]]:
+    """The first column of the batches aligned, with the other columns, about ``BATCH_BYTES`` of text at a time."""
+    a, b = tokenizer(a_file), tokenizer(b_file)
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(0)), 0).to_numpy(zero_copy_only=False)
+        cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // BATCH_BYTES)) + 1
+        for start, end in zip([0, *cuts], [*cuts, batch.num_rows]):
+            if end > start:
+                part = batch.slice(start, end - start)
+                yield part.columns[1:], list(align(part.column(0).to_pylist(), a, b))
+
+
 def _lists(arrays: tuple[np.ndarray, ...]) -> pa.ListArray:
     offsets = np.concatenate(([0], np.cumsum([len(x) for x in arrays]))).astype(np.int32)
     return pa.ListArray.from_arrays(offsets, np.concatenate(arrays))
 
 
-def digest_tokens(aligned: DataFrame, key: str) -> DataFrame:
-    """Column ``key`` of :func:`align_tokens`, counts, a digest of the groups, and the linked ids.
+def digest_tokens(docs: DataFrame, a_file: str, b_file: str, key: str, text: str = "text") -> DataFrame:
+    """Column ``key`` with counts, a digest of the groups of :func:`align_tokens`, and the linked ids.
 
     The digest is the SHA-256 of the groups, written ``a1,a2|b1;a3|b2``, and
     empty without tokens. ``linked_a`` and ``linked_b`` hold the last ids of every group.
@@ -220,30 +225,24 @@ def digest_tokens(aligned: DataFrame, key: str) -> DataFrame:
             written.extend((b"%d," % n, b"%d|" % n, b"%d;" % n))
         a_starts, b_starts = (np.concatenate(([0], ends[:-1])) for ends in (a_ends, b_ends))
         codes = np.empty(len(a) + len(b), dtype=np.int64)
-        codes[np.arange(len(a)) + np.repeat(b_starts, a_ends - a_starts)] = a * 3
-        codes[np.arange(len(b)) + np.repeat(a_ends, b_ends - b_starts)] = b * 3
+        codes[np.arange(len(a)) + np.repeat(b_starts, a_ends - a_starts)] = a.astype(np.int64) * 3
+        codes[np.arange(len(b)) + np.repeat(a_ends, b_ends - b_starts)] = b.astype(np.int64) * 3
         codes[a_ends + b_starts - 1] += 1
         codes[a_ends + b_ends - 1] += 2
         return sha256(b"".join([written[n] for n in codes])[:-1]).hexdigest()
 
-    rows = aligned.select(key, "tokens")
+    rows = docs.select(text, key)
     schema = StructType([rows.schema[key], *StructType.fromDDL(
         "n_a long, n_b long, n_groups long, groups_sha256 string, linked_a array<int>, linked_b array<int>")])
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            fields = [batch.column(1).field(name) for name in ("a", "b", "a_ends", "b_ends")]
-            out = []
-            for n in range(batch.num_rows):
-                a, b, a_ends, b_ends = (f[n].values.to_numpy().astype(np.int64) for f in fields)
-                out.append((len(a), len(b), len(a_ends), digest(a, b, a_ends, b_ends) if len(a) else "",
-                            a[a_ends - 1].astype(np.int32), b[b_ends - 1].astype(np.int32)))
-            if out:
-                *plain, linked_a, linked_b = zip(*out)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), *(pa.array(c) for c in plain), _lists(linked_a), _lists(linked_b)],
-                    schema=arrow_schema)
+        for others, aligned in _aligned(batches, a_file, b_file):
+            out = [(len(a), len(b), len(a_ends), digest(a, b, a_ends, b_ends) if len(a) else "",
+                    a[a_ends - 1], b[b_ends - 1]) for a, b, a_ends, b_ends in aligned]
+            *plain, linked_a, linked_b = zip(*out)
+            yield pa.RecordBatch.from_arrays([*others, *(pa.array(c) for c in plain), _lists(linked_a),
+                                              _lists(linked_b)], schema=arrow_schema)
 
     return rows.mapInArrow(run, schema)
 

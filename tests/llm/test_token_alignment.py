@@ -77,6 +77,8 @@ def test_digests_and_counts_equal_a_plain_count(spark, texts):
     docs = spark.createDataFrame(rows, "doc_id long, text string, row string")
     aligned = align_tokens(docs, A_FILE, B_FILE)
     assert aligned.columns == ["doc_id", "row", "tokens"]
+    for row in aligned.where("size(tokens.a) > 0").collect():
+        assert row.tokens.a_ends[-1] == len(row.tokens.a) and row.tokens.b_ends[-1] == len(row.tokens.b)
     groups = plain_groups([text for _, text, _ in rows])
     links = Counter((a[-1], b[-1]) for g in groups for a, b in g)
     highest = Counter()
@@ -89,7 +91,7 @@ def test_digests_and_counts_equal_a_plain_count(spark, texts):
         expected.append((doc_id, sum(len(a) for a, _ in found), sum(len(b) for _, b in found), len(found), len(found),
                          sum(links[e] == highest[e[1]] for e in ends), sum(links[e] for e in ends),
                          sha256(written.encode()).hexdigest() if found else ""))
-    result = link_strengths(digest_tokens(aligned, "doc_id")).select(
+    result = link_strengths(digest_tokens(docs, A_FILE, B_FILE, "doc_id")).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
     assert sorted(map(tuple, result.collect()), key=str) == sorted(expected, key=str)
-    assert link_strengths(digest_tokens(align_tokens(docs.limit(0), A_FILE, B_FILE), "doc_id")).count() == 0
+    assert link_strengths(digest_tokens(docs.limit(0), A_FILE, B_FILE, "doc_id")).count() == 0
