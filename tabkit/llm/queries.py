@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabkit.llm.collocations import collocations
 from tabkit.llm.decontaminate import benchmark_overlaps
 from tabkit.llm.grading import fit_ratings, grade_documents
 from tabkit.llm.mixing import mix_sources
@@ -115,3 +116,8 @@ def aligned_tokens(spark: SparkSession, folder: str, tokenizers: str | None = No
                             os.path.join(files, "piece_bpe_32k.model"), "doc_id")
     found = link_strengths(digests)
     return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def frequent_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of every language whose words stand together most beyond chance."""
+    return collocations(table(spark, folder, "documents"), top=2000)
