@@ -25,13 +25,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabkit.llm.decontaminate import _bits, bitmap
-from tabkit.llm.text import mix, saved, word_hashes
+from tabkit.llm.text import map_rows, mix, saved, word_hashes
 
-BLOCK = 1 << 22  # bytes of text counted at a time; only a longer piece without any break is taken whole
+BLOCK = 1 << 23  # bytes of text counted at a time; only a longer piece without any break is taken whole
 STRIPE_ROW = 64  # next words in one row of a stripe; longer stripes take several rows
 MERGE_ROWS = 1 << 19  # entries of stripes merged at a time
 RANKING_SLICES = 64  # of a group's candidates, ranked on their own before the best of each are ranked together
+BITMAP_BITS = 1 << 25  # 4 MB, however many phrases are frequent
+SEGMENT_BITS = 1 << 17  # of the bitmap, built by one task
+PROBES = 3
 _BREAKS = bytes.maketrans(b"\t.,;:!?\x0b\x0c\r", b" \n\n\n\n\n\n\n\n\n")
 _KEYS = ["lang", "prefix", "part"]
 
@@ -59,6 +61,38 @@ def _phrase_hashes(words: np.ndarray) -> np.ndarray:
     return mix(total)
 
 
+def _bits(hashes: np.ndarray) -> list[np.ndarray]:
+    """The bits of a bitmap that stand for each hash."""
+    return [((hashes >> np.uint64(18 * k)) % np.uint64(BITMAP_BITS)).astype(np.int64) for k in range(PROBES)]
+
+
+def bitmap(phrases: DataFrame) -> np.ndarray:
+    """Bitmap, one byte for eight bits, with the bits of every value of ``hash``.
+
+    Tasks build segments of it, so that the driver gets its bytes and nothing else.
+    """
+    def bits(value: int) -> Iterator[tuple]:
+        for bit in _bits(np.array([value], dtype=np.int64).view(np.uint64)):
+            yield int(bit[0]) // SEGMENT_BITS, int(bit[0]) % SEGMENT_BITS
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        segments = defaultdict(lambda: np.zeros(SEGMENT_BITS, dtype=bool))
+        for batch in batches:
+            numbers, bits = (column.to_numpy() for column in batch.columns)
+            for number in np.unique(numbers):
+                segments[number][bits[numbers == number]] = True
+        if segments:
+            yield pa.RecordBatch.from_pydict({"segment": pa.array([*segments], pa.int32()), "bits": pa.array(
+                [np.packbits(s).tobytes() for s in segments.values()], pa.binary())})
+
+    out = np.zeros(BITMAP_BITS // 8, dtype=np.uint8)
+    spread = map_rows(phrases.select("hash"), bits, "segment int, bit int").repartition("segment")
+    for segment, held in spread.mapInArrow(build, "segment int, bits binary").collect():
+        start = segment * SEGMENT_BITS // 8
+        out[start:start + len(held)] = np.frombuffer(held, dtype=np.uint8)
+    return out
+
+
 @dataclass
 class Stripes:
     """How tasks count the stripes of prefixes of ``size`` words."""
@@ -83,7 +117,7 @@ class Stripes:
         phrases = phrases[(phrases > 0).all(axis=1)]
         for side in (slice(0, self.size), slice(1, None)) if self.size else ():
             bits = _bits(_phrase_hashes(hashes[phrases[:, side]]))
-            held = [self.known[b >> np.uint64(5)] >> (b & np.uint64(31)).astype(np.uint32) & 1 for b in bits]
+            held = [self.known[b >> 3] >> (7 - (b & 7)).astype(np.uint8) & 1 for b in bits]
             phrases = phrases[np.all(held, axis=0)]
         if not len(phrases):
             return None
@@ -213,8 +247,8 @@ def collocations(docs: DataFrame, top: int, least: int = 10, subsumed: int = 50)
     shares = {row.phrase: row.times / total for row in
               words.where(F.col("times") * parts >= total).select("phrase", "times").collect()}
     singles = words.where(F.col("times") >= least)
-    pairs = count_phrases(docs, Stripes(1, bitmap(singles), shares, 4 * parts), least)
-    triples = count_phrases(docs, Stripes(2, bitmap(pairs), shares, 4 * parts), least)
+    pairs = count_phrases(docs, Stripes(1, bitmap(singles), shares, parts), least)
+    triples = count_phrases(docs, Stripes(2, bitmap(pairs), shares, parts), least)
 
     found = pairs.unionAll(triples)
     totals = singles.unionAll(found).select("lang", "phrase", "times")
