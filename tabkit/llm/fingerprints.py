@@ -49,7 +49,7 @@ def fingerprints(docs: DataFrame, keys: list[str], text: str = "text") -> DataFr
     # Two lanes are added at a time, one in each half of a long.
     double = [F.sum(F.shiftright(h, k).bitwiseAND(F.lit(_LOW))).alias(f"{h}_{k}")
               for h in ("h1", "h2") for k in range(LIKENESS_LANES // 4)]
-    sums = pieces.groupBy(row).agg(F.first("keys").alias("keys"), *digest, *double, F.count("*").alias("runs"))
+    sums = pieces.groupBy(row, "keys").agg(*digest, *double, F.count("*").alias("runs"))
     halves = [half for h in ("h1", "h2") for k in range(LIKENESS_LANES // 4) for half in
               (F.col(f"{h}_{k}").bitwiseAND(F.lit(MODULUS - 1)), F.shiftrightunsigned(f"{h}_{k}", 32))]
     lanes = [*(F.col(f"d{k}") % MODULUS for k in range(DIGEST_LANES)), *halves, F.col("runs") % MODULUS]
