@@ -5,7 +5,7 @@
     spark-submit tabkit/cli.py exploratory  <source> <output>
     spark-submit tabkit/cli.py clean-table  <source> <output>
     spark-submit tabkit/cli.py csv-ingest   <source> <output>
-    spark-submit tabkit/cli.py tuning       <source> <output> [--seed 200] [--parallelism 8]
+    spark-submit tabkit/cli.py tuning       <source> <output> [--seed 200]
 
 ``source`` is the folder holding the tables as ``<name>.parquet``
 (``cover-model-csv`` takes headerless 55-integer cover files instead); paths
@@ -26,8 +26,6 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("source")
     parser.add_argument("output")
     parser.add_argument("--seed", type=int, default=200)
-    parser.add_argument("--parallelism", type=int, default=None,
-                        help="concurrent fits of the tuning grid (default: two per core, at most 32)")
     args = parser.parse_args(argv)
 
     spark = build_session(f"tabkit-{args.job}")
@@ -48,7 +46,7 @@ def main(argv: list[str] | None = None) -> None:
         print(cover_csv_ingest(spark, args.source, target=args.output).count(), "typed rows")
     else:
         from tabkit.plans.tuning import best_point, run_grid
-        table = run_grid(spark, args.source, parallelism=args.parallelism, seed=args.seed)
+        table = run_grid(spark, args.source, seed=args.seed)
         table.write.mode("overwrite").parquet(args.output)
         best_point(spark.read.parquet(args.output)).show(truncate=False)
     spark.stop()

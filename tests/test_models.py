@@ -96,3 +96,22 @@ def test_fit_rows_are_coalesced_by_size_without_losing_rows(spark):
     # half a million rows asks for four partitions.
     assert M.sized_for_fits(df, 500_000, 59).rdd.getNumPartitions() == 4
     assert M.sized_for_fits(df, 10 ** 9, 59).rdd.getNumPartitions() == 8
+
+
+def test_joint_fits_equal_single_fits(spark, noisy):
+    from tabkit.operators.joint_fits import confusion_by_model, fit_jointly, training_blocks
+
+    indexer = M.label_indexer().fit(noisy)
+    data = indexer.transform(noisy)
+    points = [(0.0, 0.0), (0.01, 0.0), (0.01, 0.5), (0.05, 1.0)]
+    blocks = training_blocks(data, "f", M.LABEL)
+    weights = fit_jointly(blocks, 3, points, max_iter=500)
+    counts = confusion_by_model(blocks, weights)
+    for (reg, mix), joint, table in zip(points, weights, counts):
+        model = M.logistic("f", reg, mix).fit(data)
+        single = model.coefficientMatrix.toArray()
+        # Only differences between classes are determined where nothing but the fit sets the level.
+        centred = joint[:, 1:] if reg else joint[:, 1:] - joint[:, 1:].mean(axis=0)
+        assert np.allclose(centred, single, atol=5e-3), (reg, mix, centred, single)
+        hits = model.transform(data).where("prediction = label").count()
+        assert abs(int(np.trace(table[:3])) - hits) <= 6 and table.sum() == 3000 and table[3].sum() == 0
