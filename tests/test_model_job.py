@@ -140,3 +140,18 @@ def test_job_on_headerless_cover_file(spark):
     conf = MJ.read_table(spark, output, "confusion")
     totals = conf.groupBy("feature_set").agg(F.sum("rows").alias("n")).collect()
     assert len(totals) == 3 and all(r.n == usable for r in totals)
+
+
+def test_wide_tables_hold_the_long_ones(spark, job):
+    from tabkit.plans.wide_tables import LABEL, wide_tables
+
+    _, output = job
+    tables = wide_tables(spark, output)
+    assert {name: (t.count(), len(t.columns)) for name, t in tables.items()} == {
+        "results": (3, 4), "orig_model": (7, 61), "scaled_model": (7, 61), "pca_model": (7, 12),
+        "lr_confusion": (7, 8), "scaled_confusion": (7, 8), "pca_confusion": (7, 8),
+        "pca_explained_var": (10, 2), "pca_components": (59, 11)}
+    long = {(str(r.cover_type), r.term): r.coefficient for r in MJ.read_table(spark, output, "coefficients")
+            .where("feature_set = 'unscaled'").collect()}
+    for row in tables["orig_model"].collect():
+        assert row["Intercept"] == long[row[LABEL], "intercept"] and row["elevation:slope"] == long[row[LABEL], "elevation:slope"]
