@@ -8,6 +8,7 @@ session's shared work area, and returns the written result read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabkit.operators import clean, profile, upsert
 from tabkit.plans.common import CURRENT_CELLS_SQL, _ones, batches, raw_cells, with_ctes
@@ -17,6 +18,7 @@ from tabkit.sources.schemas import RAW_FIELDS, SOIL, TERRAIN, WILDERNESS
 from tabkit.sources.tables import read_table
 
 DEFAULT_AS_OF = "2025-06-30 00:00:00+00:00"
+LINES_PER_TASK = 1_000_000
 
 
 def _sub(base: str, name: str) -> str:
@@ -59,15 +61,22 @@ def cover_csv_ingest(spark: SparkSession, folder: str, target: str | None = None
 
     Typed rows are written to ``<target>/rows``, rejected lines to
     ``<target>/quarantine``, each in a folder per source file, so that reading
-    a file again replaces its rows.
+    a file again replaces its rows. Both folders of a file also hold one row
+    without a ``line_no``: it makes the write replace what an earlier run left
+    there even when the file has no more lines of that kind. Skip it when reading.
     """
     target = target or fresh_dir(spark, "csv-ingest")
-    classified = L.classify_lines(read_table(spark, folder, "cover_lines"))
+    lines = read_table(spark, folder, "cover_lines")
+    classified = L.classify_lines(lines)
     typed = L.typed_rows(classified)
+    files = lines.select("source_file").distinct()
     for rows, name in ((L.rejected_lines(classified), "quarantine"), (typed, "rows")):
-        (rows.repartition("source_file").write.partitionBy("source_file").mode("overwrite")
+        task = F.floor(F.col("line_no") / LINES_PER_TASK)  # a long file is written by several tasks
+        (rows.unionByName(files, allowMissingColumns=True).repartition("source_file", task)
+         .write.partitionBy("source_file").mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").parquet(_sub(target, name)))
-    return spark.read.schema(typed.schema).parquet(_sub(target, "rows")).select(*typed.columns)
+    written = spark.read.schema(typed.schema).parquet(_sub(target, "rows"))
+    return written.where(F.col("line_no").isNotNull()).select(*typed.columns)
 
 
 def ingest_rejects_by_file(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

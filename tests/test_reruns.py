@@ -87,3 +87,20 @@ def test_grid_search_continues(spark, tmp_path):
     both = tuning.run_grid(spark, sf_dir("sf0.001"), points, max_iter=3, points_path=path)
     assert rows_of(both)[0] == rows_of(first)[0]
     assert set(tuning.saved_points(spark, path)) == set(points)
+
+
+def test_mended_files_leave_no_old_lines(spark, tmp_path):
+    good, target = ",".join(["1"] * 55), str(tmp_path / "out")
+
+    def ingest(name, lines):
+        folder = tmp_path / name
+        spark.createDataFrame([("f.csv", n, line) for n, line in enumerate(lines, 1)] + [("g.csv", 1, good)],
+                              "source_file string, line_no long, line string").write.parquet(
+                                  str(folder / "cover_lines.parquet"))
+        rows = tables.cover_csv_ingest(spark, str(folder), target)
+        bad = spark.read.parquet(f"{target}/quarantine").where("line_no is not null")
+        return rows.where("source_file = 'f.csv'").count(), bad.count()
+
+    assert ingest("first", [good, "made up, broken"]) == (1, 1)
+    assert ingest("mended", [good, good]) == (2, 0)
+    assert ingest("broken", ["made up, broken"]) == (0, 1)
