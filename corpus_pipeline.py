@@ -2,6 +2,8 @@
 
 Each stage takes the documents that the one before kept. All but the last
 return the columns of documents; the last adds the shard of each document.
+Further columns pass through unchanged, whatever their names; only one called
+shard gives way to the new one. Empty tables give empty results.
 """
 
 from __future__ import annotations
@@ -23,11 +25,20 @@ def _content(*columns: str) -> Column:
     return F.xxhash64(*columns, *(F.isnull(name) for name in columns))
 
 
+def _without(docs: DataFrame, key: Column, dropped: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose ``key`` is not in the only column of ``dropped``.
+
+    Rows are packed up meanwhile, so that their columns can't clash with the key.
+    """
+    packed = docs.select(F.struct("*").alias("row"), key.alias("key"))
+    return packed.join(dropped.toDF("key"), "key", "left_anti").select("row.*")
+
+
 def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules."""
     content = _content("text", "lang", "source")
-    failed = judge(docs.withColumn("doc_id", content)).where("not kept").select(F.col("doc_id").alias("content"))
-    return docs.withColumn("content", content).join(failed, "content", "left_anti").select(docs.columns)
+    judged = judge(docs.select(content.alias("doc_id"), "text", "lang", "source"))
+    return _without(docs, content, judged.where("not kept").select("doc_id"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -35,28 +46,30 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
     Rows with a null or repeated doc_id are compared like documents of their own.
     """
-    keyed = docs.withColumn("key", F.col("doc_id"))
-    odd = saved(docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").select(F.col("doc_id").alias("odd_id")))
+    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    keyed = rows.withColumn("key", F.col("doc_id"))
+    odd = saved(docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1 or doc_id is null")
+                .select(F.col("doc_id").alias("odd_id")))
     if not odd.isEmpty():
         is_odd = F.col("doc_id").eqNullSafe(F.col("odd_id"))
-        once = docs.join(odd, is_odd, "left_semi").dropDuplicates(["doc_id", "text"])
+        once = rows.join(odd, is_odd, "left_semi").dropDuplicates(["doc_id", "text"])
         keyed = saved(keyed.join(odd, is_odd, "left_anti").unionByName(once.withColumn("key", _content("doc_id", "text"))))
     classes = near_duplicate_classes(keyed.select(F.col("key").alias("doc_id"), "text"))
     dropped = classes.where("doc_id <> class_id").select(F.col("doc_id").alias("key"))
-    return keyed.join(dropped, "key", "left_anti").select(docs.columns)
+    return keyed.join(dropped, "key", "left_anti").select("row.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without passages of the benchmark."""
     content = _content("text")
-    leaks = benchmark_overlaps(docs.withColumn("doc_id", content), table(spark, folder, "benchmark"))
-    return docs.withColumn("content", content).join(
-        leaks.select(F.col("doc_id").alias("content")), "content", "left_anti").select(docs.columns)
+    leaks = benchmark_overlaps(docs.select(content.alias("doc_id"), "text"), table(spark, folder, "benchmark"))
+    return _without(docs, content, leaks.select("doc_id"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents of the target mix, each at most once."""
-    return mix_documents(docs, max_epochs=1).select(docs.columns)
+    rows = docs.select("doc_id", "text", "lang", "source", F.struct("*").alias("row"))
+    return mix_documents(rows, max_epochs=1).select("row.*")
 
 
 def place_on_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
