@@ -63,13 +63,18 @@ def mix_sources(docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[
     comes once for each epoch that takes it. Each leaf gives documents as
     long as they fit its budget whole. Null values form branches of their
     own; null and empty texts hold no tokens and are taken whenever their
-    turn comes. Rows that repeat an id share their place in the order.
+    turn comes. Rows that repeat an id share their place in the order. Other
+    columns are kept as they are, whatever their names; only columns that are
+    called epoch or n_tokens give way to those of the result. An empty table
+    gives an empty result. ``docs`` needs text, and doc_id for a stable order.
     """
     names = [f"_level_{name}" for name in levels]
-    columns = docs.columns
-    keyed = docs.withColumns(dict(zip(names, levels.values()))).withColumns({
-        "_tokens": F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"),
-        "_key": F.coalesce(F.xxhash64("doc_id", F.lit(seed)), F.lit(0)) if "doc_id" in columns else F.xxhash64("text")})
+    key = F.coalesce(F.xxhash64("doc_id", F.lit(seed)), F.lit(0)) if "doc_id" in docs.columns else F.xxhash64("text")
+    # The row is packed up, so that its columns can't be taken for those of the steps below.
+    kept = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("epoch", "n_tokens")))
+    keyed = docs.select(kept.alias("_row"), *(level.alias(name) for name, level in zip(names, levels.values())),
+                        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("_tokens"),
+                        key.alias("_key"))
     small = saved(keyed.select(*names, F.col("_tokens").alias("tokens"), F.col("_key").alias("key")))
     totals = saved(small.groupBy(*names).agg(F.sum("tokens").alias("tokens")))
     whole = totals.agg(F.sum("tokens")).first()[0] or 0
@@ -111,5 +116,4 @@ def mix_sources(docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[
     times = F.col("full_epochs") + F.coalesce(partial, F.lit(False)).cast("int")
     return (keyed.join(saved(cuts), same).withColumn("_times", times).where("_times > 0")
             .withColumn("_epoch", F.explode(F.sequence(F.lit(0), F.col("_times") - 1)))
-            .select(*(f"`{c}`" for c in columns if c not in ("epoch", "n_tokens")), F.col("_epoch").alias("epoch"),
-                    F.col("_tokens").alias("n_tokens")))
+            .select("_row.*", F.col("_epoch").alias("epoch"), F.col("_tokens").alias("n_tokens")))

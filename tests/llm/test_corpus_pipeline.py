@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from corpus_pipeline import drop_benchmark_leaks, drop_near_duplicates, keep_quality
+from pyspark.sql import functions as F
+
+from corpus_pipeline import drop_benchmark_leaks, drop_near_duplicates, keep_quality, run
 
 DOCS = "doc_id long, text string, lang string, source string"
 
@@ -28,3 +30,21 @@ def test_rows_with_null_and_repeated_ids_are_judged(spark, tmp_path):
     spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     assert sorted(r.text for r in drop_benchmark_leaks(spark, docs, str(tmp_path)).collect()) == sorted(
         text for _, text in rows if leak not in text)
+
+
+def test_all_stages_keep_columns_named_like_their_helpers(spark, tmp_path):
+    random.seed(3)
+    texts = [" ".join(f"w{random.randrange(10**6)}" for _ in range(60)) for _ in range(40)]
+    names = ["content", "key", "row", "odd_id", "epoch", "n_tokens", "full_epochs", "range_start", "last_fit", "left", "a.b"]
+    docs = spark.createDataFrame([(n, t, "en", "src1", len(t or "")) for n, t in enumerate(texts + texts[:5] + [None, ""])],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    docs = docs.select("*", *(F.concat(F.lit(f"{name} of "), "doc_id").alias(name) for name in names))
+    folder = str(tmp_path / "in")
+    docs.write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame([(1, texts[7])], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    found = run(spark, folder)
+    assert found.columns == [*docs.columns, "shard"]
+    rows = found.collect()
+    assert 25 <= len(rows) < 40  # the mix takes 80 % of the tokens
+    assert all(row[name] == f"{name} of {row.doc_id}" for row in rows for name in names)
+    assert {row.doc_id for row in rows} <= set(range(40)) - {7}
