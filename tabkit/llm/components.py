@@ -13,17 +13,22 @@ from pyspark.sql import functions as F
 from tabkit.llm.text import saved
 
 
-def _stars(links: DataFrame, only_larger: bool) -> DataFrame:
+LINKS_A_TASK = 1 << 20  # few links stay in few tasks, so rounds over a small rest leave no crowd of tiny files
+
+
+def _stars(links: DataFrame, only_larger: bool, tasks: int) -> DataFrame:
     """Link the neighbours of each node to its smallest neighbour (or to itself if smaller)."""
     both = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     if only_larger:
         both = both.unionByName(both.select(F.col("b").alias("a"), F.col("a").alias("b")))
     low = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
-    joined = both.join(low, "a")
+    joined = both.join(low, "a").select("a", F.col("b").alias("old"), F.col("low").alias("b"))
     if only_larger:
-        return joined.where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
-    return (joined.where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-            .unionByName(low.select("a", F.col("low").alias("b"))).distinct())
+        moved = joined.where("old > a").select(F.col("old").alias("a"), "b")
+    else:
+        moved = (joined.where("old <> b").select(F.col("old").alias("a"), "b")
+                 .unionByName(low.select("a", F.col("low").alias("b"))))
+    return moved.coalesce(tasks).distinct().coalesce(tasks)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -37,6 +42,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         if state == before or not state[0]:
             break
         before = state
-        links = saved(_stars(_stars(links, only_larger=True), only_larger=False))
+        tasks = 1 + state[0] // LINKS_A_TASK
+        links = saved(_stars(_stars(links.coalesce(tasks), True, tasks), False, tasks))
     return links.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(
         links.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
