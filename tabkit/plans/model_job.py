@@ -145,9 +145,11 @@ def run_cover_model_job_csv(spark: SparkSession, csv_path: str, output: str, see
 
     Every valid labelled line is one training or test row (lines are not
     de-duplicated, as each is its own cell); the split, features, fits and
-    result tables are those of :func:`run_cover_model_job`.
+    result tables are those of :func:`run_cover_model_job`. Lines that can't be
+    read as 55 integers are written to ``rejected_lines`` in ``output``.
     """
-    raw = read_cover_csv(spark, csv_path)
+    raw, rejected = read_cover_csv(spark, csv_path)
+    rejected.write.mode("overwrite").parquet(_p(output, "rejected_lines"))
     cells = clean.labelled(clean.to_clean_columns(clean.valid_rows(raw)))
     prepared = MD.prepare(spark, csv_path, seed=seed, cells=cells)
     return run_cover_model_job(spark, csv_path, output, seed=seed, max_iter=max_iter, prepared=prepared)

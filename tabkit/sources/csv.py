@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tabkit.sources.lines import parse_lines
 from tabkit.sources.schemas import COVER_CELLS, RAW_FIELDS
 
 
@@ -32,21 +33,25 @@ def positional_names(df: DataFrame, names: list[str]) -> DataFrame:
     return df.toDF(*names)
 
 
-def read_cover_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Headerless 55-integer cover file(s) as raw cell rows (the ``cover_cells`` layout).
+def read_cover_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """(cell rows, rejected lines) of headerless 55-integer cover file(s).
 
-    Columns are bound by position to the terrain measures, the 4 wilderness
-    and 40 soil dummies and the label. The files carry no cell key, so each
-    line is its own cell: ``cell_id`` is Spark's monotonically increasing id,
+    The rules are those of :mod:`tabkit.sources.lines`: header and blank lines
+    are skipped, and a line with a wrong number of fields or a value that is no
+    integer is rejected whole. Cell rows have the ``cover_cells`` layout. The
+    files carry no cell key, so each line is its own cell: ``cell_id``, and the
+    ``line_no`` of a rejected line, is Spark's monotonically increasing id,
     which is fixed by the file splits of the scan. Callers that need the ids
     to stay put write the rows out once (the model job does). Batch, tile and
     observation time are null.
     """
-    schema = T.StructType([T.StructField(c, T.IntegerType()) for c in RAW_FIELDS])
-    rows = read_headerless(spark, path, schema)
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("source_file"), F.monotonically_increasing_id().alias("line_no"),
+        F.col("value").alias("line"))
+    rows, rejected = parse_lines(lines)
     extra = {f.name: F.lit(None).cast(f.dataType) for f in COVER_CELLS.fields if f.name not in RAW_FIELDS}
-    extra["cell_id"] = F.monotonically_increasing_id()
-    return rows.withColumns(extra).select(*COVER_CELLS.fieldNames())
+    extra["cell_id"] = F.col("line_no")
+    return rows.withColumns(extra).select(*COVER_CELLS.fieldNames()), rejected
 
 
 def write_single_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:

@@ -43,8 +43,9 @@ def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
 def typed_rows(classified: DataFrame) -> DataFrame:
     """Good lines as typed rows: source_file, line_no and the 55 integer fields."""
     good = classified.where(F.col("kind") == KIND_GOOD)
+    # Spark may evaluate a later filter on these columns before the one on kind, so bad tokens must not fail.
     return good.select("source_file", "line_no", *[
-        F.element_at("_fields", i + 1).cast("int").alias(name) for i, name in enumerate(RAW_FIELDS)])
+        F.get("_fields", F.lit(i)).try_cast("int").alias(name) for i, name in enumerate(RAW_FIELDS)])
 
 
 def rejected_lines(classified: DataFrame, line_col: str = "line") -> DataFrame:

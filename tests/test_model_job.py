@@ -125,10 +125,16 @@ def test_job_on_headerless_cover_file(spark):
            terrain + [1, 0, 0, 0] + soil + [None]]
     odd_df = spark.createDataFrame(odd, ", ".join(f"{c} int" for c in RAW_FIELDS))
     rows.unionByName(odd_df).coalesce(2).write.option("header", False).csv(src)
-
-    raw = read_cover_csv(spark, src)
+    # Made-up broken lines: a letter in a dummy column, a field too few; and a header, which is no fault.
+    good = [*map(str, terrain + [1, 0, 0, 0] + soil + [2])]
+    broken = [",".join(good[:11] + ["x"] + good[12:]), ",".join(good[:-1])]
+    spark.createDataFrame([(",".join(RAW_FIELDS),), *((line,) for line in broken)], "line string").coalesce(1).write.mode(
+        "append").text(src)
+
+    raw, rejected = read_cover_csv(spark, src)
+    empty = rows.unionByName(odd_df).where(" or ".join(f"{c} is null" for c in RAW_FIELDS)).count()
+    assert raw.count() + empty == 303 and rejected.count() == empty + 2
     assert raw.columns[:4] == ["cell_id", "batch_id", "tile", "observed_at"]
-    assert raw.count() == 303
     assert raw.select("cell_id").distinct().count() == raw.count()
     usable = clean.labelled(clean.valid_rows(raw)).count()
     assert 0 < usable <= 300
@@ -137,6 +143,8 @@ def test_job_on_headerless_cover_file(spark):
     output = os.path.join(base, "out")
     card = MJ.run_cover_model_job_csv(spark, src, output, seed=200, max_iter=20).collect()
     assert len(card) == 9
+    kept = {r.line for r in spark.read.parquet(os.path.join(output, "rejected_lines")).collect()}
+    assert set(broken) <= kept and len(kept) <= empty + 2
     conf = MJ.read_table(spark, output, "confusion")
     totals = conf.groupBy("feature_set").agg(F.sum("rows").alias("n")).collect()
     assert len(totals) == 3 and all(r.n == usable for r in totals)
