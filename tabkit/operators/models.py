@@ -39,7 +39,7 @@ def logistic(features_col: str, reg_param: float = 0.0, elastic_net: float = 0.0
     """
     return LogisticRegression(featuresCol=features_col, labelCol=LABEL, family="multinomial",
                               maxIter=max_iter, regParam=reg_param, elasticNetParam=elastic_net,
-                              standardization=False, fitIntercept=True, tol=1e-6 if reg_param > 0 else 1e-10)
+                              standardization=False, fitIntercept=True, tol=1e-6 if reg_param > 0 else 1e-13)
 
 
 @dataclass
