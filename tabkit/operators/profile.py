@@ -9,9 +9,9 @@ for codes that have no data.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabkit.functions import expressions as X
@@ -109,16 +109,19 @@ def missing_counts(raw: DataFrame) -> DataFrame:
                                                 F.col("_rows").cast("bigint").alias("rows"))
 
 
-def pairwise_correlation(cells: DataFrame, columns: Sequence[str] = TERRAIN,
-                         label: str = "cover_type") -> DataFrame:
+def pairwise_correlation(cells: DataFrame, columns: Sequence[str] = TERRAIN, label: str = "cover_type",
+                         totals: Mapping[str, Column] | None = None) -> DataFrame:
     """Pearson correlation of every column pair (a before b) within each class.
 
-    Null when a column is constant within the class or the class has fewer
-    than two rows. The columns hold no nulls in valid cells.
+    Null when a column is constant within the class (its values differ by less
+    than 1e-9) or the class has fewer than two rows. The columns hold no nulls
+    in valid cells. ``totals`` names further aggregates of the class to return.
     """
+    totals = totals or {}
     pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i + 1:]]
     wide = cells.groupBy(label).agg(
-        *[F.stddev_pop(c).alias(f"_dev_{c}") for c in columns],
+        *[value.alias(name) for name, value in totals.items()],
+        *[F.when(F.max(c) - F.min(c) >= 1e-9, F.stddev_pop(c)).alias(f"_dev_{c}") for c in columns],
         *[F.covar_pop(F.col(a).cast("double"), F.col(b).cast("double")).alias(f"_{i}")
           for i, (a, b) in enumerate(pairs)])
     items = []
@@ -126,7 +129,7 @@ def pairwise_correlation(cells: DataFrame, columns: Sequence[str] = TERRAIN,
         v = F.col(f"_{i}") / F.nullif(F.col(f"_dev_{a}") * F.col(f"_dev_{b}"), F.lit(0.0))
         items.append(F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"),
                               F.when(v.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), v))).alias("corr")))
-    return _long(wide, [label], items)
+    return _long(wide, [label, *totals], items)
 
 
 def histogram_by_class(cells: DataFrame, widths: dict[str, int] = HISTOGRAM_WIDTHS,

@@ -14,13 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabkit.functions import expressions as X
-from tabkit.operators import profile, split
+from tabkit.operators import features, profile, split
 from tabkit.plans import preprocessing
-from tabkit.plans.common import code_list, current
+from tabkit.plans.common import CURRENT_CELLS_SQL, code_list, current, labelled_current, with_ctes
 from tabkit.session import fresh_dir
 from tabkit.sources.csv import write_single_csv
 from tabkit.sources.schemas import TERRAIN
 
+#: Terrain measures as the models use them: the aspect as a cosine, and products of measures that act together.
+TRANSFORMED = [*(c for c in TERRAIN if c != "aspect"), "cos_aspect", "slope:cos_aspect", "hillshade_9am:hillshade_noon",
+               "hillshade_9am:hillshade_3pm", "hillshade_noon:hillshade_3pm"]
+
 
 def named_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Current cells with class, wilderness-area and soil names and derived columns."""
@@ -60,3 +64,36 @@ def run_exploratory_job(spark: SparkSession, source: str, output: str) -> DataFr
 
 def exploratory_profile_job(spark: SparkSession, folder: str) -> DataFrame:
     return run_exploratory_job(spark, folder, fresh_dir(spark, "exploratory"))
+
+
+def transformed_profile_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Correlation of every pair of transformed terrain columns within each class, with the class's cells.
+
+    Shows which derived columns tell the models something new. The 1,000
+    sampled cells behind the pair plots go to ``pair_plot_sample`` in
+    ``output`` (a fresh folder by default), with the same columns and the
+    class name.
+    """
+    output = output or fresh_dir(spark, "transformed-profile")
+    cells = features.feature_table(labelled_current(spark, folder)).select("cell_id", "cover_type", *TRANSFORMED)
+    classes = code_list(spark, folder, "cover_classes").withColumnRenamed("cover_code", "cover_type")
+    sample = split.sample_n(cells, 1000, seed=7).join(classes, "cover_type", "left")
+    write_single_csv(sample.select("cell_id", "cover_type", "cover_name", *TRANSFORMED),
+                     output.rstrip("/") + "/pair_plot_sample", mode="overwrite")
+    found = profile.pairwise_correlation(cells, TRANSFORMED, totals={"cells": F.count("*")})
+    return found.select("cover_type", "feature_a", "feature_b", "cells", "corr")
+
+
+# ------------------------------------------------------------ reference SQL
+
+_VALUES = {name: " * ".join("cos(radians(aspect))" if part == "cos_aspect" else f"CAST({part} AS DOUBLE)"
+                            for part in name.split(":")) for name in TRANSFORMED}
+
+TRANSFORMED_PROFILE_JOB_SQL = with_ctes(
+    " UNION ALL ".join(
+        f"SELECT cover_type, '{a}' AS feature_a, '{b}' AS feature_b, count(*) AS cells, "
+        f"""CASE WHEN max("{a}") - min("{a}") >= 1e-9 AND max("{b}") - min("{b}") >= 1e-9 """
+        f"""THEN corr("{a}", "{b}") END AS corr FROM transformed GROUP BY cover_type"""
+        for i, a in enumerate(TRANSFORMED) for b in TRANSFORMED[i + 1:]),
+    transformed="SELECT cover_type, " + ", ".join(f'{value} AS "{name}"' for name, value in _VALUES.items())
+    + f" FROM ({CURRENT_CELLS_SQL}) WHERE cover_type IS NOT NULL")

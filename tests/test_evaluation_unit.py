@@ -76,3 +76,14 @@ def test_f1_by_group(spark):
     out = {r.g: r for r in E.weighted_f1_by_group(E.confusion_counts(rows, by=["g"]), "g").collect()}
     assert out[1].evaluated == 2 and out[1].accuracy == pytest.approx(0.5)
     assert out[2].accuracy == pytest.approx(1.0) and out[2].weighted_f1 == pytest.approx(1.0)
+
+
+def test_weighted_f1_of_a_published_confusion_matrix(spark):
+    # Published counts of a logistic model on 116,419 held-out cells; actual class by row, predicted class by column.
+    counts = [(29847, 11834, 13, 0, 3, 14, 793), (10312, 45624, 542, 1, 32, 326, 38), (0, 686, 5668, 111, 16, 636, 0),
+              (0, 1, 231, 244, 0, 74, 0), (12, 1725, 41, 0, 61, 17, 0), (0, 800, 1641, 15, 9, 975, 0),
+              (1674, 31, 0, 0, 0, 0, 2372)]
+    rows = [(a, p, n) for a, line in enumerate(counts, 1) for p, n in enumerate(line, 1)]
+    confusion = spark.createDataFrame(rows, "actual int, predicted int, rows bigint")
+    found = E.weighted_f1(E.per_class_metrics(confusion)).first()["weighted_f1"]
+    assert found == pytest.approx(0.719773, abs=1e-6)
