@@ -115,3 +115,30 @@ def test_joint_fits_equal_single_fits(spark, noisy):
         assert np.allclose(centred, single, atol=5e-3), (reg, mix, centred, single)
         hits = model.transform(data).where("prediction = label").count()
         assert abs(int(np.trace(table[:3])) - hits) <= 6 and table.sum() == 3000 and table[3].sum() == 0
+
+
+def test_unpenalised_fit_reaches_the_optimum_of_hard_features(spark):
+    # Made-up rows: large correlated features, and a dummy (d) that no row of class 3 has.
+    rng = np.random.default_rng(4)
+    n = 4000
+    y = rng.integers(1, 4, n)
+    height = rng.normal(2000 + 150 * y, 300)
+    slope = rng.gamma(2.0, 5.0, n)
+    d = (rng.random(n) < 0.2) & (y != 3)
+    rows = [(int(c), *map(float, x)) for c, *x in zip(y, height, slope, height * slope, d, 1 + y % 2)]
+    names = ["height", "slope", "product", "d"]
+    df = spark.createDataFrame(rows, "cover_type int, height double, slope double, product double, d double, w double")
+    indexer = M.label_indexer().fit(df)
+    data = VectorAssembler(inputCols=names, outputCol="f").transform(indexer.transform(df)).repartition(3)
+    fit = M.fit_unpenalised(data, "f")
+    assert fit.iterations < 40
+    assert np.abs(fit.model.coefficientMatrix.toArray().sum(axis=0)).max() < 1e-6
+    check = M.first_order_check(fit.model.transform(data), M.class_labels(indexer), names).collect()
+    assert len(check) == 15
+    for r in check:
+        assert math.isclose(r.model, r.data, rel_tol=1e-4, abs_tol=1e-6), r
+
+    # A row of weight 2 counts as two rows.
+    weighted = M.fit_unpenalised(data, "f", weight_col="w").model.coefficientMatrix.toArray()
+    twice = M.fit_unpenalised(data.unionByName(data.where("w = 2")), "f").model.coefficientMatrix.toArray()
+    assert np.allclose(weighted, twice, atol=1e-4)
