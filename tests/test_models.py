@@ -137,6 +137,8 @@ def test_unpenalised_fit_reaches_the_optimum_of_hard_features(spark):
     assert len(check) == 15
     for r in check:
         assert math.isclose(r.model, r.data, rel_tol=1e-4, abs_tol=1e-6), r
+    same = M.first_order_check_vector(data, fit.model, M.class_labels(indexer), "f", names).collect()
+    assert np.allclose([(r.model, r.data) for r in check], [(r.model, r.data) for r in same])
 
     # A row of weight 2 counts as two rows.
     weighted = M.fit_unpenalised(data, "f", weight_col="w").model.coefficientMatrix.toArray()
