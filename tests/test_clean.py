@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 import tempfile
 
 from tabkit.operators import clean, upsert
@@ -106,3 +107,10 @@ def test_cells_as_of_counts_only_arrived_batches(spark):
     late = {r.cell_id: r.cover_type for r in clean.cells_as_of(raw(spark, rows), batches, T0 + dt.timedelta(days=99)).collect()}
     assert early == {1: 1}
     assert late == {1: 2}
+
+
+def test_cleaning_is_compiled_in_methods_that_the_jvm_optimises(spark, capsys):
+    """The JVM interprets methods of over 8,000 bytes for good, which makes every row several times slower."""
+    clean.to_clean_columns(clean.valid_rows(raw(spark, [cell(1, 1)]))).explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert max(sizes, default=0) < 8000
