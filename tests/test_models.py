@@ -117,6 +117,26 @@ def test_joint_fits_equal_single_fits(spark, noisy):
         assert abs(int(np.trace(table[:3])) - hits) <= 6 and table.sum() == 3000 and table[3].sum() == 0
 
 
+def test_blocks_are_returned_after_all_rows_are_read():
+    import pyarrow as pa
+
+    from tabkit.operators.joint_fits import pack_rows
+
+    read = []
+
+    def batches():
+        for start in range(0, 9000, 3000):
+            read.append(start)
+            yield pa.RecordBatch.from_pydict({"x": pa.array([[float(i), 0.0] for i in range(start, start + 3000)]),
+                                              "y": pa.array([1] * 3000, pa.int32()), "weight": pa.array([1.0] * 3000)})
+
+    blocks = pack_rows(batches())
+    first = next(blocks)
+    assert read == [0, 3000, 6000]
+    x = [np.frombuffer(block["x"][0].as_py()).reshape(-1, 2) for block in (first, *blocks)]
+    assert np.concatenate(x)[:, 1].tolist() == list(range(9000))
+
+
 def test_unpenalised_fit_reaches_the_optimum_of_hard_features(spark):
     # Made-up rows: large correlated features, and a dummy (d) that no row of class 3 has.
     rng = np.random.default_rng(4)
