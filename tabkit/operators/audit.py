@@ -66,8 +66,7 @@ def late_batches(batches: DataFrame, max_days: int = 30) -> DataFrame:
 def late_observations(raw: DataFrame, batches: DataFrame, slack_seconds: int = 86_400) -> DataFrame:
     """Per batch: distinct rows, rows observed more than the slack before the survey date,
     and the worst lateness in whole days."""
-    rows = raw.select("batch_id", "observed_at", *[c for c in raw.columns
-                                                  if c not in ("batch_id", "observed_at")]).distinct()
+    rows = raw.select("batch_id", "observed_at", X.row_digest(raw).alias("_digest")).distinct()
     dates = distinct_manifests(batches).select("batch_id", "survey_date").distinct()
     joined = rows.select("batch_id", "observed_at").join(dates, "batch_id", "inner")
     early = F.unix_micros("survey_date") - F.unix_micros("observed_at")

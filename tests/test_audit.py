@@ -5,6 +5,9 @@ from __future__ import annotations
 import random
 from collections import Counter, defaultdict
 
+from pyspark.sql import functions as F
+
+from tabkit.operators import audit
 from tabkit.operators.audit import consecutive_pairs, transition_counts
 
 
@@ -56,3 +59,14 @@ def _check_hot_key(spark):
     assert got == _brute(rows)
     keys = len({r[0] for r in rows})
     assert sum(n for n, _ in got.values()) == len(rows) - keys
+
+
+def test_late_observations_shuffle_digests_instead_of_whole_rows(spark):
+    raw = spark.createDataFrame([(1, "2020-01-01 00:00:00", 5), (1, "2020-01-01 00:00:00", 5), (1, "2020-01-01 00:00:00", None)],
+                                "batch_id long, observed_at string, slope int").withColumn("observed_at", F.to_timestamp("observed_at"))
+    batches = spark.createDataFrame([(1, "2020-01-04 00:00:00")], "batch_id long, survey_date string").withColumn(
+        "survey_date", F.to_timestamp("survey_date"))
+    found = audit.late_observations(raw, batches)
+    assert [tuple(r) for r in found.collect()] == [(1, 2, 2, 3)]
+    aggregates = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate" in line]
+    assert aggregates and not any("slope" in line for line in aggregates)
