@@ -1,8 +1,9 @@
 """Audits of the raw tables: repeats, re-surveys, late rows, manifests, tile spellings.
 
-Exact repeats are handled by grouping on all columns with a count, which
-collapses copies map-side before the shuffle; later steps work on the
-distinct rows and their multiplicity.
+Exact repeats are handled by grouping on a digest of the whole row with a
+count, which collapses copies map-side before the shuffle; later steps work on
+the distinct rows and their multiplicity. Besides the digest only the columns
+that a query needs are shuffled and held in memory.
 """
 
 from __future__ import annotations
@@ -16,14 +17,15 @@ from tabkit.operators.clean import distinct_manifests, valid_rows
 DAY_MICROS = X.MICROS_PER_DAY
 
 
-def row_multiplicity(raw: DataFrame, name: str = "_n") -> DataFrame:
-    """Distinct rows with the number of copies of each."""
-    return raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias(name))
+def row_multiplicity(raw: DataFrame, keep: list[str], name: str = "_n") -> DataFrame:
+    """The ``keep`` columns of the distinct rows, with the number of copies of each row."""
+    return (raw.select(*keep, X.row_digest(raw).alias("_digest")).groupBy(*keep, "_digest")
+            .agg(F.count(F.lit(1)).alias(name)).drop("_digest"))
 
 
 def duplicate_cells(raw: DataFrame) -> DataFrame:
     """Cells with more than one raw row: copies, distinct rows, time range, label change."""
-    per_row = row_multiplicity(raw)
+    per_row = row_multiplicity(raw, ["cell_id", "observed_at", "cover_type"])
     per_cell = per_row.groupBy("cell_id").agg(
         F.sum("_n").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
@@ -38,7 +40,7 @@ def duplicate_cells(raw: DataFrame) -> DataFrame:
 
 def batch_reconciliation(raw: DataFrame, batches: DataFrame) -> DataFrame:
     """Declared row count of each manifest against rows loaded for its batch."""
-    loaded = row_multiplicity(raw.select(*raw.columns)).groupBy("batch_id").agg(
+    loaded = row_multiplicity(raw, ["batch_id"]).groupBy("batch_id").agg(
         F.sum("_n").alias("loaded_rows"), F.count(F.lit(1)).alias("distinct_rows"))
     manifests = distinct_manifests(batches).select("batch_id", "declared_rows",
                                                    F.lit(True).alias("_has_manifest"))
@@ -66,9 +68,9 @@ def late_batches(batches: DataFrame, max_days: int = 30) -> DataFrame:
 def late_observations(raw: DataFrame, batches: DataFrame, slack_seconds: int = 86_400) -> DataFrame:
     """Per batch: distinct rows, rows observed more than the slack before the survey date,
     and the worst lateness in whole days."""
-    rows = raw.select("batch_id", "observed_at", X.row_digest(raw).alias("_digest")).distinct()
+    rows = row_multiplicity(raw, ["batch_id", "observed_at"])
     dates = distinct_manifests(batches).select("batch_id", "survey_date").distinct()
-    joined = rows.select("batch_id", "observed_at").join(dates, "batch_id", "inner")
+    joined = rows.join(dates, "batch_id", "inner")
     early = F.unix_micros("survey_date") - F.unix_micros("observed_at")
     is_late = F.col("observed_at").isNotNull() & (early > F.lit(slack_seconds * 1_000_000))
     per_batch = joined.groupBy("batch_id").agg(

@@ -70,3 +70,10 @@ def test_late_observations_shuffle_digests_instead_of_whole_rows(spark):
     assert [tuple(r) for r in found.collect()] == [(1, 2, 2, 3)]
     aggregates = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate" in line]
     assert aggregates and not any("slope" in line for line in aggregates)
+
+
+def test_row_multiplicity_keeps_only_the_columns_asked_for(spark):
+    raw = spark.createDataFrame([(1, 5, "a"), (1, 5, "a"), (1, None, "a"), (2, 5, "a")], "batch_id long, slope int, tile string")
+    found = audit.row_multiplicity(raw, ["batch_id"])
+    assert found.columns == ["batch_id", "_n"]
+    assert sorted(map(tuple, found.collect())) == [(1, 1), (1, 2), (2, 1)]
