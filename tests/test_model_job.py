@@ -42,6 +42,15 @@ def test_fit_report_counts_iterations_up_to_the_cap(spark, job):
         assert r.reached_max_iter == (r.iterations >= 500)
 
 
+def test_confusion_table_has_zero_cells_and_a_short_plan(spark):
+    counts = spark.createDataFrame([("pca", "test", 1, 2, 5)], MJ.CONFUSION_SCHEMA).where("rows > 0")
+    table = MJ.confusion_table(counts, ["scaled", "pca"])
+    rows = {tuple(r)[:4]: r.rows for r in table.collect()}
+    assert len(rows) == table.count() == 2 * 2 * 49
+    assert {cell for cell, n in rows.items() if n} == {("pca", "test", 1, 2)} and rows["pca", "test", 1, 2] == 5
+    assert len(table._jdf.queryExecution().optimizedPlan().toString().splitlines()) < 5
+
+
 def test_confusion_counts_cover_every_row(spark, job):
     folder, output = job
     conf = MJ.read_table(spark, output, "confusion")
