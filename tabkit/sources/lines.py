@@ -28,10 +28,15 @@ def _clean_text(line: Column) -> Column:
     return F.regexp_replace(no_bom, "\r\\z", "")
 
 
+def fields_of(line: Column) -> Column:
+    """Trimmed tokens of a line."""
+    return F.transform(F.split(_clean_text(line), ",", -1), lambda t: F.trim(t))
+
+
 def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Adds ``_fields`` (trimmed tokens) and ``kind`` to raw lines."""
     text = _clean_text(F.col(line_col))
-    tokens = F.transform(F.split(text, ",", -1), lambda t: F.trim(t))
+    tokens = fields_of(F.col(line_col))
     all_ints = F.forall(tokens, lambda t: t.rlike(_INT_TOKEN) & t.try_cast("int").isNotNull())
     kind = (F.when(text.rlike("^ *\\z"), KIND_BLANK)
             .when(F.lower(F.trim(F.element_at(F.split(text, ",", -1), 1))) == "elevation", KIND_HEADER)
